@@ -63,7 +63,9 @@ def silver_audits(ch: SalesChain, now=None) -> list[TableAudit]:
         contract = C.CONTRACTS[name]
         out.append(TableAudit(
             "silver", name, df, required_columns=contract.column_names,
-            not_null=contract.audit_required or contract.required, key=contract.key,
+            # Columns a job requires fail when NULL; columns only the audit
+            # watches (such as an unparseable registration date) warn.
+            not_null=contract.required, warn_not_null=contract.audit_required, key=contract.key,
             key_severity=FAIL if name in FAILING_GRAIN else WARN,
             rules=table_rules.get(name, {}),
             # A location region outside the known list is reported, not fatal.

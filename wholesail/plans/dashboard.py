@@ -87,17 +87,22 @@ def sales_by_channel(overview: DataFrame, period=DEFAULT_PERIOD) -> DataFrame:
             .orderBy(F.col("gross_sales").desc(), F.col("channel_name").asc()))
 
 
-def _mix(overview: DataFrame, period, dims: list[str], shared: list[str]) -> DataFrame:
+def _mix(overview: DataFrame, period, dims: list[str]) -> DataFrame:
+    """Gross per value of each dimension and its share of the period total.
+
+    The period total is the sum of one dimension's group totals (NULL values
+    form a group), taken by a window partitioned by dimension over the
+    already-aggregated rows, so the detail rows are scanned once.
+    """
     rows = in_period(overview, period)
-    total = rows.select(F.sum("gross_sales_amount")).scalar()
     out = None
     for d in dims:
         part = rows.groupBy(F.col(d).alias("value")).agg(_gross())
-        share = (F.try_divide(F.col("gross_sales").cast("double"), total.cast("double")) if d in shared
-                 else F.lit(None).cast("double"))
-        part = part.select(F.lit(d).alias("dimension"), "value", "gross_sales", share.alias("share"))
+        part = part.select(F.lit(d).alias("dimension"), "value", "gross_sales")
         out = part if out is None else out.unionByName(part)
-    return out
+    total = F.sum("gross_sales").over(Window.partitionBy("dimension"))
+    share = F.try_divide(F.col("gross_sales").cast("double"), total.cast("double"))
+    return out.select("dimension", "value", "gross_sales", share.alias("share"))
 
 
 def product_mix(overview: DataFrame, period=DEFAULT_PERIOD) -> DataFrame:
@@ -105,13 +110,12 @@ def product_mix(overview: DataFrame, period=DEFAULT_PERIOD) -> DataFrame:
 
     Both dimensions carry a share; each dimension's shares sum to 1.
     """
-    return _mix(overview, period, ["category", "brand"], ["category", "brand"])
+    return _mix(overview, period, ["category", "brand"])
 
 
 def customer_mix(overview: DataFrame, period=DEFAULT_PERIOD) -> DataFrame:
     """Gross by customer city, and gross with share by segment and by commercial cluster."""
-    dims = ["customer_city", "segment", "commercial_cluster"]
-    return _mix(overview, period, dims, dims)
+    return _mix(overview, period, ["customer_city", "segment", "commercial_cluster"])
 
 
 def top_customers_gross(overview: DataFrame, period=DEFAULT_PERIOD, n: int = 20) -> DataFrame:
@@ -145,3 +149,14 @@ def salesperson_top_products(overview: DataFrame, period=DEFAULT_PERIOD, n: int
     rows = _assigned(in_period(overview, period))
     members = keep_top_members(rows, "product_name", F.sum("gross_sales_amount"), n)
     return members.groupBy("product_name", "salesperson_id").agg(_gross())
+
+
+def monthly_channel_margin(overview: DataFrame, period=None) -> DataFrame:
+    """Gross, net, margin and margin % (margin / net, NULL when net is 0) by
+    year, month and channel."""
+    agg = in_period(overview, period).groupBy("year", "month", "channel_name").agg(
+        F.sum("gross_sales_amount").alias("gross_sales"),
+        F.sum("net_sales_amount").alias("net_sales"),
+        F.sum("gross_margin_amount").alias("margin"))
+    return agg.withColumn("margin_pct", F.try_divide(F.col("margin").cast("double"),
+                                                     F.col("net_sales").cast("double")))

@@ -377,6 +377,18 @@ def daily_product_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.daily_product_demand(_chain(spark, base_dir).overview)
 
 
+def _demand_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily demand panel written to the shared checkpoint folder.
+
+    The panel is a layer boundary: every forecasting step reads it several
+    times (date bounds, the zero-filled grid, sparsity, features), so it is
+    materialised once instead of replaying the chain from the raw feeds.
+    """
+    from wholesail.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    return daily_product_demand(spark, base_dir).checkpoint(eager=True)
+
+
 def demand_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import forecast
     return forecast.demand_summary(daily_product_demand(spark, base_dir))
@@ -384,7 +396,7 @@ def demand_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import forecast
-    return forecast.product_coverage(daily_product_demand(spark, base_dir))
+    return forecast.product_coverage(_demand_panel(spark, base_dir))
 
 
 def global_daily_demand(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -399,7 +411,7 @@ def demand_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def complete_demand_series(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import forecast
-    return forecast.complete_series(daily_product_demand(spark, base_dir))
+    return forecast.complete_series(_demand_panel(spark, base_dir))
 
 
 def demand_sparsity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -407,34 +419,41 @@ def demand_sparsity(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.demand_sparsity(complete_demand_series(spark, base_dir))
 
 
+def _features(spark: SparkSession, base_dir: str, demand: DataFrame | None = None) -> DataFrame:
+    """Training features, written to the checkpoint folder: the split reads
+    their latest date and every model reads them again."""
+    from wholesail.plans import forecast
+    demand = _demand_panel(spark, base_dir) if demand is None else demand
+    return forecast.training_features(forecast.complete_series(demand)).checkpoint(eager=True)
+
+
 def training_features(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import forecast
     return forecast.training_features(complete_demand_series(spark, base_dir))
 
 
-def _split_with_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Features with their split, cut from lineage with a checkpoint so the
-    repeated passes of model fitting do not replay the whole chain."""
+def _split_with_features(spark: SparkSession, base_dir: str, demand: DataFrame | None = None) -> DataFrame:
+    """Features with their split; the features are checkpointed, so model fitting
+    and the split's date bound do not replay the whole chain."""
     from wholesail.plans import forecast
-    from wholesail.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(spark)
-    return forecast.temporal_split(training_features(spark, base_dir)).checkpoint(eager=True)
+    return forecast.temporal_split(_features(spark, base_dir, demand))
 
 
 def temporal_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import forecast
-    return forecast.temporal_split(training_features(spark, base_dir)).select("order_date", "product_id", "split")
+    return _split_with_features(spark, base_dir).select("order_date", "product_id", "split")
 
 
 def baseline_forecast_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import forecast
-    return forecast.baseline_forecast_errors(forecast.temporal_split(training_features(spark, base_dir)))
+    return forecast.baseline_forecast_errors(_split_with_features(spark, base_dir))
 
 
-def _encoded(spark: SparkSession, base_dir: str, split: DataFrame | None = None) -> DataFrame:
+def _encoded(spark: SparkSession, base_dir: str, split: DataFrame | None = None,
+             demand: DataFrame | None = None) -> DataFrame:
     from wholesail.plans import forecast
-    split = _split_with_features(spark, base_dir) if split is None else split
-    rows = forecast.with_product_attributes(split, daily_product_demand(spark, base_dir))
+    demand = _demand_panel(spark, base_dir) if demand is None else demand
+    split = _split_with_features(spark, base_dir, demand) if split is None else split
+    rows = forecast.with_product_attributes(split, demand)
     return forecast.encode_features(rows).checkpoint(eager=True)
 
 
@@ -456,8 +475,9 @@ def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     from wholesail.plans import forecast
-    split = _split_with_features(spark, base_dir)
-    encoded = _encoded(spark, base_dir, split)
+    demand = _demand_panel(spark, base_dir)
+    split = _split_with_features(spark, base_dir, demand)
+    encoded = _encoded(spark, base_dir, split, demand)
     rf = forecast.forecast_random_forest(encoded).select(F.lit("random_forest").alias("model"), "*")
     models = rf.unionByName(forecast.forecast_boosted_trees(encoded))
     return forecast.model_leaderboard(forecast.baseline_forecast_errors(split), models)
@@ -468,3 +488,40 @@ def salesperson_active_days(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.operators.relational import active_on_date
     ch = _chain(spark, base_dir)
     return active_on_date(ch.calendar, ch.salespersons, "calendar_date", "salesperson_id", "hired_on", "left_on")
+
+
+# orchestration and landing
+def nightly_sales_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    from wholesail.plans.refresh import nightly_sales_refresh as run
+    return run(spark, base_dir)
+
+
+# Domain folder of each feed in the landing zone.
+FEED_DOMAINS = {
+    "crm_customers": "crm", "crm_segments": "crm", "crm_statuses": "crm",
+    "erp_orders": "erp", "erp_order_lines": "erp", "erp_products": "erp", "erp_salespersons": "erp",
+    "erp_suppliers": "erp", "ref_channels": "reference", "ref_calendar": "reference",
+    "weather_daily": "weather_api", "web_event_logs": "web",
+}
+
+
+def route_landing_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Route every file the raw feeds were landed from: its name, arrival time,
+    accepted dataset and target path, or the rejected path and reason."""
+    from pyspark.sql import functions as F
+
+    from wholesail.sources.landing import route_landing_files as route
+    from wholesail.sources.tables import RawTables
+    raw = RawTables(spark, base_dir)
+    files = None
+    for name in FEED_DOMAINS:
+        part = raw.read(name).select("source_file", "ingestion_timestamp").distinct()
+        files = part if files is None else files.unionByName(part)
+    files = files.select(F.element_at(F.split("source_file", "/"), -1).alias("file_name"),
+                         F.col("ingestion_timestamp").cast("timestamp").alias("arrived_at"), "source_file")
+    return route(files, FEED_DOMAINS)
+
+
+def monthly_channel_margin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gross sales, net sales, margin and margin % by month and channel."""
+    return dashboard.monthly_channel_margin(_chain(spark, base_dir).overview)

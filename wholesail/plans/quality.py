@@ -158,6 +158,7 @@ class TableAudit:
     df: DataFrame | None
     required_columns: Sequence[str] = ()
     not_null: Sequence[str] = ()
+    warn_not_null: Sequence[str] = ()
     key: Sequence[str] = ()
     key_severity: str = FAIL
     rules: Mapping[str, Column] = field(default_factory=dict)
@@ -179,7 +180,8 @@ def audit_table(spec: TableAudit) -> DataFrame | None:
         return None
     df = spec.df
     missing = check_required_columns(df, spec.required_columns)
-    present_nn = [c for c in spec.not_null if c in df.columns]
+    checked_nn = list(spec.not_null) + [c for c in spec.warn_not_null if c not in spec.not_null]
+    present_nn = [c for c in checked_nn if c in df.columns]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(present_nn)]
     rule_names = list(spec.rules)
@@ -190,12 +192,13 @@ def audit_table(spec: TableAudit) -> DataFrame | None:
                                F.concat(F.lit("rows="), F.col("_rows").cast("string"))))]
     rows.append(stats.select(*_row(spec.layer, spec.name, "required_columns", PASS if not missing else FAIL,
                                    F.lit(len(missing)), "missing=" + ",".join(missing))))
-    for i, c in enumerate(spec.not_null):
+    for c in checked_nn:
+        severity = FAIL if c in spec.not_null else WARN
         if c in present_nn:
             j = present_nn.index(c)
             n = F.col(f"_null_{j}")
             rows.append(stats.select(*_row(spec.layer, spec.name, f"not_null:{c}",
-                                           F.when(n == 0, PASS).otherwise(FAIL), n, "null rows")))
+                                           F.when(n == 0, PASS).otherwise(severity), n, "null rows")))
         else:
             rows.append(stats.select(*_row(spec.layer, spec.name, f"not_null:{c}", FAIL, F.lit(-1),
                                            "column missing")))
