@@ -34,8 +34,12 @@ def fail_rows(df: DataFrame, violations: Mapping[str, Column], table: str) -> Da
 
 
 def fail_on_nulls(df: DataFrame, cols: Sequence[str], table: str) -> DataFrame:
-    """Raise on a NULL in any of ``cols``."""
-    return fail_rows(df, {f"NULL {c}": F.col(c).isNull() for c in cols}, table)
+    """Raise on a NULL in any of ``cols`` (one SQL predicate, parsed once)."""
+    if not cols:
+        return df
+    checks = ", ".join(
+        f"CASE WHEN `{c}` IS NULL THEN CAST(raise_error('{table}: NULL {c}') AS BOOLEAN) END" for c in cols)
+    return df.where(F.expr(f"coalesce({checks}, true)"))
 
 
 def fail_on_repeated_key(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:

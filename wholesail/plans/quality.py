@@ -174,8 +174,20 @@ def _row(layer: str, table: str, check: str, status: Column | str, observed: Col
     ]
 
 
+def _check(check: str, status: Column | str, observed: Column, details: Column | str) -> Column:
+    return F.struct(
+        F.lit(check).alias("check_name"),
+        (status if isinstance(status, Column) else F.lit(status)).alias("status"),
+        observed.cast("bigint").alias("observed"),
+        (details if isinstance(details, Column) else F.lit(details)).alias("details"))
+
+
 def audit_table(spec: TableAudit) -> DataFrame | None:
-    """Readiness, columns, NULLs, rules (one fused aggregate) and grain of a table."""
+    """Readiness, columns, NULLs and rules from one fused aggregate, plus the grain.
+
+    The aggregate's single row is turned into one row per check with one
+    ``explode``, so a table costs two small plans however many checks it has.
+    """
     if spec.df is None:
         return None
     df = spec.df
@@ -184,37 +196,32 @@ def audit_table(spec: TableAudit) -> DataFrame | None:
     present_nn = [c for c in checked_nn if c in df.columns]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(present_nn)]
-    rule_names = list(spec.rules)
     aggs += [F.count_if(F.coalesce(p, F.lit(False))).alias(f"_rule_{i}") for i, p in enumerate(spec.rules.values())]
     stats = df.agg(*aggs)
-    rows = [stats.select(*_row(spec.layer, spec.name, "table_ready",
-                               F.when(F.col("_rows") > 0, PASS).otherwise(FAIL), F.col("_rows"),
-                               F.concat(F.lit("rows="), F.col("_rows").cast("string"))))]
-    rows.append(stats.select(*_row(spec.layer, spec.name, "required_columns", PASS if not missing else FAIL,
-                                   F.lit(len(missing)), "missing=" + ",".join(missing))))
+    checks = [
+        _check("table_ready", F.when(F.col("_rows") > 0, PASS).otherwise(FAIL), F.col("_rows"),
+               F.concat(F.lit("rows="), F.col("_rows").cast("string"))),
+        _check("required_columns", PASS if not missing else FAIL, F.lit(len(missing)), "missing=" + ",".join(missing)),
+    ]
     for c in checked_nn:
         severity = FAIL if c in spec.not_null else WARN
         if c in present_nn:
-            j = present_nn.index(c)
-            n = F.col(f"_null_{j}")
-            rows.append(stats.select(*_row(spec.layer, spec.name, f"not_null:{c}",
-                                           F.when(n == 0, PASS).otherwise(severity), n, "null rows")))
+            n = F.col(f"_null_{present_nn.index(c)}")
+            checks.append(_check(f"not_null:{c}", F.when(n == 0, PASS).otherwise(severity), n, "null rows"))
         else:
-            rows.append(stats.select(*_row(spec.layer, spec.name, f"not_null:{c}", FAIL, F.lit(-1),
-                                           "column missing")))
-    for i, name in enumerate(rule_names):
+            checks.append(_check(f"not_null:{c}", FAIL, F.lit(-1), "column missing"))
+    for i, name in enumerate(spec.rules):
         n = F.col(f"_rule_{i}")
-        rows.append(stats.select(*_row(spec.layer, spec.name, f"rule:{name}",
-                                       F.when(n == 0, PASS).otherwise(spec.rule_severity), n, "violating rows")))
+        checks.append(_check(f"rule:{name}", F.when(n == 0, PASS).otherwise(spec.rule_severity), n, "violating rows"))
+    rows = stats.select(F.explode(F.array(*checks)).alias("c")).select(
+        F.lit(spec.layer).alias("layer"), F.lit(spec.name).alias("table_name"), "c.check_name", "c.status",
+        "c.observed", "c.details")
     if spec.key and all(k in df.columns for k in spec.key):
         g = check_grain(df, spec.key, spec.key_severity)
-        rows.append(g.select(*_row(spec.layer, spec.name, "grain:" + ",".join(spec.key), F.col("status"),
-                                   F.col("surplus_rows"),
-                                   F.concat(F.lit("duplicate_groups="), F.col("duplicate_groups").cast("string")))))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        rows = rows.unionByName(g.select(*_row(
+            spec.layer, spec.name, "grain:" + ",".join(spec.key), F.col("status"), F.col("surplus_rows"),
+            F.concat(F.lit("duplicate_groups="), F.col("duplicate_groups").cast("string")))))
+    return rows
 
 
 def audit_report(tables: Sequence[TableAudit], extra: Sequence[DataFrame] = ()) -> DataFrame:

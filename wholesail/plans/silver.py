@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wholesail.functions.dates import parse_date, parse_timestamp
-from wholesail.functions.numeric import MONEY, to_int, to_int_lenient
+from wholesail.functions.numeric import MONEY
 from wholesail.functions.text import clean_string
 from wholesail.operators.relational import enrich_left
 from wholesail.operators.window import dedup_latest, dedup_most_complete
@@ -28,40 +27,57 @@ from wholesail.plans.rules import (
 )
 
 
-def convert(c: C.Col) -> Column:
-    """The expression turning a raw text column into its cleaned form."""
-    src = F.col(c.source or c.name)
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _coalesce_formats(fn: str, src: str, formats, suffix: str = "") -> str:
+    return "coalesce(" + ", ".join(f"{fn}({src}, '{f}{suffix}')" for f in formats) + ")"
+
+
+def convert_sql(c: C.Col) -> str:
+    """The SQL expression turning a raw text column into its cleaned form.
+
+    Expressed as SQL text so a whole projection is parsed once by Spark
+    instead of being assembled call by call.
+    """
+    src = _quote(c.source or c.name)
     kind = c.kind
     if kind == "text":
-        out = clean_string(src)
+        out = f"nullif(trim({src}), '')"
     elif kind == "raw":
-        out = src.cast("string")
+        out = f"cast({src} as string)"
     elif kind == "date":
-        out = parse_date(src, c.formats)
+        out = _coalesce_formats("try_to_date", src, c.formats)
     elif kind == "event_time":
-        out = parse_timestamp(src, c.formats)
+        out = _coalesce_formats("try_to_timestamp", src, c.formats, " HH:mm:ss")
     elif kind == "timestamp":
-        out = src.try_cast("timestamp")
+        out = f"try_cast({src} as timestamp)"
     elif kind == "int":
-        out = to_int(src)
+        out = f"try_cast({src} as int)"
     elif kind == "int_lenient":
-        out = to_int_lenient(src)
+        out = f"try_cast(try_cast({src} as decimal(38,4)) as int)"
     elif kind == "decimal":
-        out = src.try_cast(MONEY)
+        out = f"try_cast({src} as {MONEY})"
     elif kind == "double":
-        out = src.try_cast("double")
+        out = f"try_cast({src} as double)"
     elif kind == "bigint":
-        out = src.try_cast("bigint")
+        out = f"try_cast({src} as bigint)"
     elif kind == "flag":
-        out = src.try_cast("boolean")
+        out = f"try_cast({src} as boolean)"
     else:
         raise ValueError(f"unknown column kind {kind!r}")
-    return out.alias(c.name)
+    return f"{out} AS {_quote(c.name)}"
+
+
+def convert(c: C.Col) -> Column:
+    """``convert_sql`` as a Column."""
+    return F.expr(convert_sql(c))
 
 
 def standardize(raw: DataFrame, contract: C.Contract) -> DataFrame:
     """Project the raw feed onto the contract's columns, converted, plus lineage."""
-    return raw.select(*[convert(c) for c in contract.columns], *C.LINEAGE)
+    return raw.selectExpr(*[convert_sql(c) for c in contract.columns], *C.LINEAGE)
 
 
 def deduplicate(df: DataFrame, contract: C.Contract) -> DataFrame:
