@@ -275,18 +275,21 @@ def forecast_random_forest(encoded: DataFrame, num_trees: int = 200, max_depth:
 
 # Boosted-tree presets: 300 rounds at rate 0.05 with 0.9 row and feature
 # sampling; one grows depth 6, the other depth 5 (at most 32 leaves, the
-# level-wise counterpart of a 31-leaf tree).
-BOOSTED_PRESETS = {"gbt_depth_6": 6, "gbt_depth_5": 5}
+# level-wise counterpart of a 31-leaf tree). MLlib gives its first tree full
+# weight instead of shrinking it from a base score, so leaves hold at least
+# 5 rows (depth 6, as for the forest) or 20 rows (depth 5, the usual minimum
+# of a leaf-wise booster) to keep that first tree from memorising single days.
+BOOSTED_PRESETS = {"gbt_depth_6": (6, 5), "gbt_depth_5": (5, 20)}
 
 
 def forecast_boosted_trees(encoded: DataFrame, rounds: int = 300, rate: float = 0.05, sampling: float = 0.9,
-                           seed: int = 42, presets: dict[str, int] | None = None) -> DataFrame:
+                           seed: int = 42, presets: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """Two gradient-boosted tree models; validation predictions clipped at 0."""
     out = None
-    for name, depth in (presets or BOOSTED_PRESETS).items():
+    for name, (depth, min_leaf) in (presets or BOOSTED_PRESETS).items():
         gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=rounds, stepSize=rate,
                            subsamplingRate=sampling, featureSubsetStrategy=str(sampling), maxDepth=depth,
-                           seed=seed, checkpointInterval=10)
+                           minInstancesPerNode=min_leaf, seed=seed, checkpointInterval=10)
         part = _fit_predict(gbt, encoded, name)
         out = part if out is None else out.unionByName(part)
     return out
