@@ -42,8 +42,8 @@ def raw_audits(spark: SparkSession, base_dir: str) -> list[TableAudit]:
     return out
 
 
-def silver_audits(ch: SalesChain, now=None) -> list[TableAudit]:
-    unguarded = SalesChain(ch.spark, ch.raw.base_dir, enforce=False)
+def silver_audits(ch: SalesChain, now=None, unguarded: SalesChain | None = None) -> list[TableAudit]:
+    unguarded = unguarded or SalesChain(ch.spark, ch.raw.base_dir, enforce=False)
     tables = {
         "customers": unguarded.customers, "segments": unguarded.segments, "statuses": unguarded.statuses,
         "orders": unguarded.orders, "order_lines": unguarded.order_lines, "products": unguarded.products,
@@ -135,8 +135,24 @@ def monitors(ch: SalesChain) -> list[DataFrame]:
     ]
 
 
-def full_audit(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
-    """Every check over every layer as one DataFrame of check rows."""
-    ch = SalesChain(spark, base_dir)
-    specs = raw_audits(spark, base_dir) + silver_audits(ch, now) + gold_audits(ch)
-    return quality.audit_report(specs, extra=gold_reconciliations(ch) + monitors(ch))
+def missing_tables(spark: SparkSession, specs: list[TableAudit]) -> list[DataFrame]:
+    """A failed readiness row for each table that could not be read; its other checks are skipped."""
+    missing = [s for s in specs if s.df is None]
+    if not missing:
+        return []
+    rows = [(s.layer, s.name, "table_ready", FAIL, None, "table missing; other checks skipped") for s in missing]
+    return [spark.createDataFrame(rows, "layer string, table_name string, check_name string, status string, "
+                                        "observed bigint, details string")]
+
+
+def full_audit(spark: SparkSession, base_dir: str, now=None, chain: SalesChain | None = None,
+               unguarded: SalesChain | None = None) -> DataFrame:
+    """Every check over every layer as one DataFrame of check rows.
+
+    The raw feeds are checked as landed; silver tables without their job gates
+    (so a broken rule is counted, not raised); gold tables as the jobs build them.
+    """
+    ch = chain or SalesChain(spark, base_dir)
+    raw = raw_audits(spark, base_dir)
+    specs = raw + silver_audits(ch, now, unguarded) + gold_audits(ch)
+    return quality.audit_report(specs, extra=gold_reconciliations(ch) + monitors(ch) + missing_tables(spark, raw))

@@ -18,6 +18,9 @@ from wholesail.sources.tables import RawTables
 
 
 class SalesChain:
+    """With ``enforce`` false no gate raises anywhere in the chain, so checks,
+    profiles and the audit can count what a gated run would stop on."""
+
     def __init__(self, spark: SparkSession, base_dir: str, enforce: bool = True):
         self.spark = spark
         self.raw = RawTables(spark, base_dir)
@@ -26,23 +29,23 @@ class SalesChain:
     # silver
     @cached_property
     def customers(self) -> DataFrame:
-        return silver.clean_customers(self.raw.crm_customers)
+        return silver.clean_customers(self.raw.crm_customers, self.enforce)
 
     @cached_property
     def segments(self) -> DataFrame:
-        return silver.clean_segments(self.raw.crm_segments)
+        return silver.clean_segments(self.raw.crm_segments, self.enforce)
 
     @cached_property
     def statuses(self) -> DataFrame:
-        return silver.clean_statuses(self.raw.crm_statuses)
+        return silver.clean_statuses(self.raw.crm_statuses, self.enforce)
 
     @cached_property
     def orders(self) -> DataFrame:
-        return silver.clean_orders(self.raw.erp_orders)
+        return silver.clean_orders(self.raw.erp_orders, enforce=self.enforce)
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        return silver.clean_order_lines(self.raw.erp_order_lines)
+        return silver.clean_order_lines(self.raw.erp_order_lines, self.enforce)
 
     @cached_property
     def products(self) -> DataFrame:
@@ -54,15 +57,15 @@ class SalesChain:
 
     @cached_property
     def suppliers(self) -> DataFrame:
-        return silver.clean_suppliers(self.raw.erp_suppliers)
+        return silver.clean_suppliers(self.raw.erp_suppliers, self.enforce)
 
     @cached_property
     def channels(self) -> DataFrame:
-        return silver.clean_channels(self.raw.ref_channels)
+        return silver.clean_channels(self.raw.ref_channels, self.enforce)
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return silver.clean_calendar(self.raw.ref_calendar)
+        return silver.clean_calendar(self.raw.ref_calendar, self.enforce)
 
     @cached_property
     def weather(self) -> DataFrame:
@@ -74,14 +77,14 @@ class SalesChain:
 
     @cached_property
     def locations(self) -> DataFrame:
-        return silver.clean_locations(silver.locations_from_customers(self.raw.crm_customers))
+        return silver.clean_locations(silver.locations_from_customers(self.raw.crm_customers), self.enforce)
 
     @cached_property
     def orders_standardized(self) -> DataFrame:
         """Typed order headers before exact-row deduplication. Integration picks one
         copy per order id anyway, and exact copies are identical, so it can skip
         the all-column shuffle of ``orders``."""
-        return silver.clean_orders(self.raw.erp_orders, exact_distinct=False)
+        return silver.clean_orders(self.raw.erp_orders, exact_distinct=False, enforce=self.enforce)
 
     @cached_property
     def orders_customers(self) -> DataFrame:
@@ -91,32 +94,32 @@ class SalesChain:
     # gold
     @cached_property
     def dim_calendar(self) -> DataFrame:
-        return gold.dim_calendar(self.calendar)
+        return gold.dim_calendar(self.calendar, self.enforce)
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return gold.dim_customer(self.orders_customers)
+        return gold.dim_customer(self.orders_customers, self.enforce)
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return gold.dim_product(self.products, self.order_lines)
+        return gold.dim_product(self.products, self.order_lines, self.enforce)
 
     @cached_property
     def dim_channel(self) -> DataFrame:
-        return gold.dim_channel(self.channels)
+        return gold.dim_channel(self.channels, self.enforce)
 
     @cached_property
     def dim_supplier(self) -> DataFrame:
-        return gold.dim_supplier(self.suppliers)
+        return gold.dim_supplier(self.suppliers, self.enforce)
 
     @cached_property
     def dim_weather(self) -> DataFrame:
-        return gold.dim_weather(self.weather)
+        return gold.dim_weather(self.weather, self.enforce)
 
     @cached_property
     def fact(self) -> DataFrame:
         return gold.fact_sales(self.order_lines, self.orders_customers, self.products, self.channels,
-                               self.calendar)
+                               self.calendar, self.enforce)
 
     @cached_property
     def mart_customer_sales(self) -> DataFrame:

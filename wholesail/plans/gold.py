@@ -63,9 +63,11 @@ def build_calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataFra
     return days.select("calendar_date", *calendar_attributes())
 
 
-def dim_calendar(calendar: DataFrame) -> DataFrame:
+def dim_calendar(calendar: DataFrame, enforce: bool = True) -> DataFrame:
     """Calendar dimension: the eleven calendar columns, one row per date, no NULLs."""
     out = calendar.select(*CALENDAR_COLUMNS)
+    if not enforce:
+        return out
     out = fail_on_nulls(out, CALENDAR_COLUMNS, "gold calendar")
     return fail_on_repeated_key(out, ["calendar_date"], "gold calendar")
 
@@ -74,10 +76,12 @@ CUSTOMER_ATTRIBUTES = ("customer_type", "customer_city", "district", "segment",
                        "commercial_cluster", "customer_status")
 
 
-def dim_customer(orders_customers: DataFrame) -> DataFrame:
+def dim_customer(orders_customers: DataFrame, enforce: bool = True) -> DataFrame:
     """Customer dimension holding only customers with at least one order."""
     cols = ("customer_id", *CUSTOMER_ATTRIBUTES)
     out = orders_customers.select(*cols).distinct()
+    if not enforce:
+        return out
     out = fail_on_nulls(out, cols, "gold customer")
     return fail_on_repeated_key(out, ["customer_id"], "gold customer")
 
@@ -87,7 +91,7 @@ PRODUCT_COLUMNS = ("product_id", "product_name", "category", "brand", "weight_gr
                    "promo_sensitivity", "seasonal_factor")
 
 
-def dim_product(products: DataFrame, lines: DataFrame) -> DataFrame:
+def dim_product(products: DataFrame, lines: DataFrame, enforce: bool = True) -> DataFrame:
     """Product dimension holding only products sold on some order line.
 
     A sold id missing from the master fails, as does a repeated product id.
@@ -95,22 +99,28 @@ def dim_product(products: DataFrame, lines: DataFrame) -> DataFrame:
     sold = lines.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     master = products.select(*PRODUCT_COLUMNS).withColumn("_in_master", F.lit(True))
     out = sold.join(master, on="product_id", how="left")
+    if not enforce:
+        return out.select(*PRODUCT_COLUMNS)
     out = fail_rows(out, {"sold product missing from master": F.col("_in_master").isNull()}, "gold product")
     out = out.select(*PRODUCT_COLUMNS)
     return fail_on_repeated_key(out, ["product_id"], "gold product")
 
 
-def dim_channel(channels: DataFrame) -> DataFrame:
+def dim_channel(channels: DataFrame, enforce: bool = True) -> DataFrame:
     """Channel dimension: id, name and description; unique and without NULLs."""
     cols = ("channel_id", "channel_name", "channel_description")
+    if not enforce:
+        return channels.select(*cols)
     out = fail_on_nulls(channels.select(*cols), cols, "gold channel")
     return fail_on_repeated_key(out, ["channel_id"], "gold channel")
 
 
-def dim_supplier(suppliers: DataFrame) -> DataFrame:
+def dim_supplier(suppliers: DataFrame, enforce: bool = True) -> DataFrame:
     """Supplier dimension: six columns and lineage; unique id; key columns filled."""
     cols = ("supplier_id", "supplier_name", "country", "supplier_status", "legacy_code", "synced_at",
             "load_date", "ingestion_timestamp", "source_file")
+    if not enforce:
+        return suppliers.select(*cols)
     out = fail_on_nulls(suppliers.select(*cols), ("supplier_id", "supplier_name", "country"), "gold supplier")
     return fail_on_repeated_key(out, ["supplier_id"], "gold supplier")
 
@@ -119,8 +129,10 @@ WEATHER_COLUMNS = ("weather_date", "city", "avg_temperature", "min_temperature",
                    "did_rain", "precipitation_mm", "avg_humidity", "wind_kmh", "weather_source")
 
 
-def dim_weather(weather: DataFrame) -> DataFrame:
+def dim_weather(weather: DataFrame, enforce: bool = True) -> DataFrame:
     """Weather dimension keyed by (date, city) with the readings and their source."""
+    if not enforce:
+        return weather.select(*WEATHER_COLUMNS)
     out = fail_on_nulls(weather.select(*WEATHER_COLUMNS), WEATHER_COLUMNS, "gold weather")
     return fail_on_repeated_key(out, ["weather_date", "city"], "gold weather")
 
@@ -135,7 +147,7 @@ FACT_COLUMNS = (
 
 
 def fact_sales(lines: DataFrame, orders_customers: DataFrame, products: DataFrame, channels: DataFrame,
-               calendar: DataFrame) -> DataFrame:
+               calendar: DataFrame, enforce: bool = True) -> DataFrame:
     """Sales fact: one row per deduplicated order line with a product.
 
     Lines join their order header (a line without one fails the job), then
@@ -143,6 +155,9 @@ def fact_sales(lines: DataFrame, orders_customers: DataFrame, products: DataFram
     missing salesperson becomes 'UNKNOWN'. Amounts follow ``line_amounts`` and
     each row carries its order's total net over the order's fact rows.
 
+    Without ``enforce`` nothing raises: lines without a header are left out
+    (an inner join) and NULL attributes stay, for checks to count.
+
     Plan: lines and headers meet in one shuffle on order_id; the small lookups
     are broadcast by Catalyst's size check, which keeps that partitioning, so
     the order-total window needs no second shuffle.
@@ -153,22 +168,26 @@ def fact_sales(lines: DataFrame, orders_customers: DataFrame, products: DataFram
         "order_id", "order_date", "customer_id", "channel_id", "salesperson_id", "customer_type",
         "customer_city", "district", "segment", "commercial_cluster", "customer_status",
         F.lit(True).alias("_has_header"))
-    fact = with_product.join(headers, on="order_id", how="left")
-    fact = fail_rows(fact, {"order line without order header": F.col("_has_header").isNull()}, "gold fact")
-
-    product_lookup = fail_on_repeated_key(
-        products.select("product_id", "product_name", "category", "brand", "product_status", "supplier_id"),
-        ["product_id"], "gold fact: product lookup")
+    product_lookup = products.select("product_id", "product_name", "category", "brand", "product_status",
+                                     "supplier_id")
     channel_lookup = channels.select("channel_id", "channel_name")
-    calendar_lookup = fail_on_repeated_key(
-        calendar.select(F.col("calendar_date").alias("order_date"), "year", "quarter", "month", "month_name"),
-        ["order_date"], "gold fact: calendar lookup")
+    calendar_lookup = calendar.select(F.col("calendar_date").alias("order_date"), "year", "quarter", "month",
+                                      "month_name")
+    if enforce:
+        fact = with_product.join(headers, on="order_id", how="left")
+        fact = fail_rows(fact, {"order line without order header": F.col("_has_header").isNull()}, "gold fact")
+        product_lookup = fail_on_repeated_key(product_lookup, ["product_id"], "gold fact: product lookup")
+        calendar_lookup = fail_on_repeated_key(calendar_lookup, ["order_date"], "gold fact: calendar lookup")
+    else:
+        fact = with_product.join(headers, on="order_id", how="inner")
     fact = enrich_left(fact, product_lookup, "product_id")
     fact = enrich_left(fact, channel_lookup, "channel_id")
     fact = enrich_left(fact, calendar_lookup, "order_date")
     fact = fill_defaults(fact, {"salesperson_id": UNKNOWN_SALESPERSON})
     fact = line_amounts(fact.withColumnRenamed("quantity", "quantity_sold"), quantity="quantity_sold")
     fact = partition_total(fact, "order_id", "net_sales_amount", "order_total_amount")
+    if not enforce:
+        return fact.select(*FACT_COLUMNS)
     fact = fail_rows(fact, {
         "NULL product_name": F.col("product_name").isNull(),
         "NULL channel_name": F.col("channel_name").isNull(),

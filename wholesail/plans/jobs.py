@@ -7,14 +7,36 @@ collect, write or explain it.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wholesail.plans import analytics, dashboard, gold, silver
 from wholesail.plans.chain import SalesChain
 
+# Built (not computed) chains per session and folder. A chain holds lazy plans
+# only, so reusing it saves re-analysing the same plans for every query while
+# each query still runs in full. Call ``forget_chains`` after new files land in
+# a folder, since a plan keeps the file listing it was built with.
+_CHAINS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def _chain(spark: SparkSession, base_dir: str, enforce: bool = True) -> SalesChain:
+    per_session = _CHAINS.setdefault(spark, {})
+    key = (base_dir, enforce)
+    if key not in per_session:
+        per_session[key] = SalesChain(spark, base_dir, enforce)
+    return per_session[key]
+
 
-def _chain(spark: SparkSession, base_dir: str) -> SalesChain:
-    return SalesChain(spark, base_dir)
+def _report_chain(spark: SparkSession, base_dir: str) -> SalesChain:
+    """The chain without gates, for checks and profiles that report rather than stop."""
+    return _chain(spark, base_dir, enforce=False)
+
+
+def forget_chains(spark: SparkSession) -> None:
+    """Drop the built chains of a session."""
+    _CHAINS.pop(spark, None)
 
 
 # silver
@@ -224,12 +246,12 @@ def _rule_counts(df: DataFrame, rules) -> DataFrame:
 def product_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violations per product rule, counted on the products before their gate."""
     from wholesail.plans import rules
-    return _rule_counts(SalesChain(spark, base_dir, enforce=False).products, rules.product_rules())
+    return _rule_counts(_chain(spark, base_dir, enforce=False).products, rules.product_rules())
 
 
 def salesperson_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import rules
-    return _rule_counts(SalesChain(spark, base_dir, enforce=False).salespersons, rules.salesperson_rules())
+    return _rule_counts(_chain(spark, base_dir, enforce=False).salespersons, rules.salesperson_rules())
 
 
 def supplier_rules(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
@@ -238,93 +260,93 @@ def supplier_rules(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
 
     from wholesail.plans import rules
     clock = F.current_timestamp() if now is None else now
-    return _rule_counts(_chain(spark, base_dir).suppliers, rules.supplier_rules(clock))
+    return _rule_counts(_report_chain(spark, base_dir).suppliers, rules.supplier_rules(clock))
 
 
 def calendar_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import rules
-    return _rule_counts(_chain(spark, base_dir).calendar, rules.calendar_rules())
+    return _rule_counts(_report_chain(spark, base_dir).calendar, rules.calendar_rules())
 
 
 def location_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import rules
-    return _rule_counts(_chain(spark, base_dir).locations, rules.location_rules())
+    return _rule_counts(_report_chain(spark, base_dir).locations, rules.location_rules())
 
 
 def weather_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import rules
-    return _rule_counts(SalesChain(spark, base_dir, enforce=False).weather, rules.weather_rules())
+    return _rule_counts(_chain(spark, base_dir, enforce=False).weather, rules.weather_rules())
 
 
 def web_event_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import rules
-    return _rule_counts(SalesChain(spark, base_dir, enforce=False).web_events, rules.web_event_rules())
+    return _rule_counts(_chain(spark, base_dir, enforce=False).web_events, rules.web_event_rules())
 
 
 def reconcile_fact_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import quality
-    ch = _chain(spark, base_dir)
+    ch = _report_chain(spark, base_dir)
     return quality.reconcile_row_counts(ch.order_lines, ch.fact, ch.orders, ch.orders_customers)
 
 
 def check_fact_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import quality
-    return quality.check_fact_orphans(_chain(spark, base_dir).fact)
+    return quality.check_fact_orphans(_report_chain(spark, base_dir).fact)
 
 
 def reconcile_fact_measures(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import quality
-    ch = _chain(spark, base_dir)
+    ch = _report_chain(spark, base_dir)
     return quality.reconcile_fact_measures(ch.order_lines, ch.fact, ch.overview)
 
 
 def check_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import quality
-    return quality.check_order_totals(_chain(spark, base_dir).fact)
+    return quality.check_order_totals(_report_chain(spark, base_dir).fact)
 
 
 def data_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans.audit import full_audit
-    return full_audit(spark, base_dir)
+    report = _report_chain(spark, base_dir)
+    return full_audit(spark, base_dir, chain=report, unguarded=report)
 
 
 def audit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import quality
-    from wholesail.plans.audit import full_audit
-    return quality.audit_summary(full_audit(spark, base_dir))
+    return quality.audit_summary(data_quality_audit(spark, base_dir))
 
 
 # profiling
 def order_key_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import profile
-    return profile.key_profile(_chain(spark, base_dir).orders, "order_id")
+    return profile.key_profile(_report_chain(spark, base_dir).orders, "order_id")
 
 
 def duplicate_order_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import profile
-    return profile.duplicate_key_groups(_chain(spark, base_dir).orders, "order_id")
+    return profile.duplicate_key_groups(_report_chain(spark, base_dir).orders, "order_id")
 
 
 def order_lines_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import profile
-    return profile.null_profile(_chain(spark, base_dir).order_lines)
+    return profile.null_profile(_report_chain(spark, base_dir).order_lines)
 
 
 def order_customer_key_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import profile
-    ch = _chain(spark, base_dir)
+    ch = _report_chain(spark, base_dir)
     return profile.key_coverage(ch.orders, ch.customers, "customer_id")
 
 
 def customers_without_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import profile
-    ch = _chain(spark, base_dir)
+    ch = _report_chain(spark, base_dir)
     return profile.customers_without_orders(ch.customers, ch.orders)
 
 
 def order_join_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import profile
-    ch = _chain(spark, base_dir)
+    ch = _report_chain(spark, base_dir)
     base = silver.unique_orders(ch.orders_standardized)
     return profile.join_fanout(base, {"customers": ch.customers, "segments": ch.segments,
                                       "statuses": ch.statuses}, "customer_id")
@@ -332,30 +354,30 @@ def order_join_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weather_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import profile
-    return profile.weather_profile(_chain(spark, base_dir).weather)
+    return profile.weather_profile(_report_chain(spark, base_dir).weather)
 
 
 def grain_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import profile
-    return profile.grain_change_impact(_chain(spark, base_dir).fact,
+    return profile.grain_change_impact(_report_chain(spark, base_dir).fact,
                                        ["order_date", "customer_id", "product_id", "channel_id"], "salesperson_id")
 
 
 def missing_product_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import profile
-    return profile.missing_key_impact(_chain(spark, base_dir).order_lines)
+    return profile.missing_key_impact(_report_chain(spark, base_dir).order_lines)
 
 
 def missing_product_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import profile
-    ch = _chain(spark, base_dir)
+    ch = _report_chain(spark, base_dir)
     return profile.missing_key_distribution(ch.order_lines, ch.orders_customers)
 
 
 # missing-key recovery
 def score_product_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import recovery
-    ch = _chain(spark, base_dir)
+    ch = _report_chain(spark, base_dir)
     return recovery.score_candidates(ch.order_lines, ch.orders_customers, ch.products)
 
 
@@ -366,7 +388,7 @@ def recover_missing_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recovery_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     from wholesail.plans import recovery
-    ch = _chain(spark, base_dir)
+    ch = _report_chain(spark, base_dir)
     recovered = recovery.recover_keys(recovery.score_candidates(ch.order_lines, ch.orders_customers, ch.products))
     return recovery.recovery_summary(recovered, ch.order_lines)
 

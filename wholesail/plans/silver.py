@@ -101,32 +101,32 @@ def clean_feed(raw: DataFrame, contract: C.Contract, enforce: bool = True, dedup
     return out
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
+def clean_customers(raw: DataFrame, enforce: bool = True) -> DataFrame:
     """CRM customers: CRM dates, tax number kept as text; exact repeats collapse,
     lineage included, so a customer sent in two files stays twice."""
-    return clean_feed(raw, C.CUSTOMERS)
+    return clean_feed(raw, C.CUSTOMERS, enforce)
 
 
-def clean_segments(raw: DataFrame) -> DataFrame:
+def clean_segments(raw: DataFrame, enforce: bool = True) -> DataFrame:
     """CRM segmentation: four text columns, all required."""
-    return clean_feed(raw, C.SEGMENTS)
+    return clean_feed(raw, C.SEGMENTS, enforce)
 
 
-def clean_statuses(raw: DataFrame) -> DataFrame:
+def clean_statuses(raw: DataFrame, enforce: bool = True) -> DataFrame:
     """CRM statuses: several statuses per customer are allowed and only reported."""
-    return clean_feed(raw, C.STATUSES)
+    return clean_feed(raw, C.STATUSES, enforce)
 
 
-def clean_orders(raw: DataFrame, exact_distinct: bool = True) -> DataFrame:
+def clean_orders(raw: DataFrame, exact_distinct: bool = True, enforce: bool = True) -> DataFrame:
     """ERP order headers: copies of an order that differ anywhere survive here and
     are settled by ``integrate_orders_customers``. Without ``exact_distinct``
     exact repeats are kept too, for callers that pick one copy per order."""
-    return clean_feed(raw, C.ORDERS, dedup=exact_distinct)
+    return clean_feed(raw, C.ORDERS, enforce, dedup=exact_distinct)
 
 
-def clean_order_lines(raw: DataFrame) -> DataFrame:
+def clean_order_lines(raw: DataFrame, enforce: bool = True) -> DataFrame:
     """ERP order lines: the latest copy of each line id; blank products stay NULL."""
-    return clean_feed(raw, C.ORDER_LINES)
+    return clean_feed(raw, C.ORDER_LINES, enforce)
 
 
 def clean_products(raw: DataFrame, enforce: bool = True) -> DataFrame:
@@ -142,19 +142,20 @@ def clean_salespersons(raw: DataFrame, enforce: bool = True) -> DataFrame:
     return fail_rows(out, salesperson_rules(), "silver salespersons") if enforce else out
 
 
-def clean_suppliers(raw: DataFrame) -> DataFrame:
+def clean_suppliers(raw: DataFrame, enforce: bool = True) -> DataFrame:
     """Supplier master; the sync time is cast to a UTC timestamp."""
-    return clean_feed(raw, C.SUPPLIERS)
+    return clean_feed(raw, C.SUPPLIERS, enforce)
 
 
-def clean_channels(raw: DataFrame) -> DataFrame:
+def clean_channels(raw: DataFrame, enforce: bool = True) -> DataFrame:
     """Sales channel list; a repeated channel id fails."""
-    return fail_on_repeated_key(clean_feed(raw, C.CHANNELS), C.CHANNELS.key, "silver channels")
+    out = clean_feed(raw, C.CHANNELS, enforce)
+    return fail_on_repeated_key(out, C.CHANNELS.key, "silver channels") if enforce else out
 
 
-def clean_calendar(raw: DataFrame) -> DataFrame:
+def clean_calendar(raw: DataFrame, enforce: bool = True) -> DataFrame:
     """Reference calendar: mixed-format dates, integer parts and boolean flags."""
-    return clean_feed(raw, C.CALENDAR)
+    return clean_feed(raw, C.CALENDAR, enforce)
 
 
 def clean_weather(raw: DataFrame, enforce: bool = True) -> DataFrame:
@@ -195,10 +196,11 @@ def locations_from_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def clean_locations(raw: DataFrame) -> DataFrame:
+def clean_locations(raw: DataFrame, enforce: bool = True) -> DataFrame:
     """Locations reference list: four required columns and a unique id. The region
     domain is reported by ``location_rules``, not enforced here."""
-    return fail_on_repeated_key(clean_feed(raw, C.LOCATIONS), C.LOCATIONS.key, "silver locations")
+    out = clean_feed(raw, C.LOCATIONS, enforce)
+    return fail_on_repeated_key(out, C.LOCATIONS.key, "silver locations") if enforce else out
 
 
 # Order header columns compared for completeness when copies of an order differ.
