@@ -286,6 +286,437 @@ SELECT CAST(COUNT(*) FILTER (WHERE product_id IS NULL) AS BIGINT) AS missing_lin
 FROM clean_order_lines
 """
 
+CLEAN_SALESPERSONS = f"""
+SELECT DISTINCT {clean('salesperson_id')} AS salesperson_id, {clean('salesperson_name')} AS salesperson_name,
+  {strict_int('age')} AS age, {clean('marital_status')} AS marital_status, {strict_int('has_children')} AS has_children,
+  {clean('home_city')} AS home_city, {pdate('hired_on', ERP)} AS hired_on, {pdate('left_on', ERP)} AS left_on,
+  {clean('salesperson_status')} AS salesperson_status, {clean('team')} AS team, {clean('seniority')} AS seniority,
+  {money('performance_score')} AS performance_score, {clean('staff_note')} AS staff_note,
+  {clean('phone_extension')} AS phone_extension, {LINEAGE}
+FROM erp_salespersons
+"""
+
+CLEAN_SUPPLIERS = f"""
+SELECT DISTINCT {clean('supplier_id')} AS supplier_id, {clean('supplier_name')} AS supplier_name,
+  {clean('country')} AS country, {clean('supplier_status')} AS supplier_status, {clean('legacy_code')} AS legacy_code,
+  TRY_CAST(synced_at AS TIMESTAMP) AS synced_at, {LINEAGE}
+FROM erp_suppliers
+"""
+
+
+def pstamp(c: str, formats) -> str:
+    parts = [f"CASE WHEN regexp_full_match({c}, '{rx} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+             f"THEN try_strptime({c}, '{fmt} %H:%M:%S') END" for fmt, rx in formats]
+    return f"COALESCE({', '.join(parts)})"
+
+
+_EVENT_SCORED = " + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in (
+    "customer_id", "visitor_id", "product_id", "search_term", "browser", "tracking_batch_id"))
+_EVENT_REST = ", ".join(f"{c} ASC NULLS LAST" for c in (
+    "event_time", "session_id", "customer_id", "visitor_id", "product_id", "event_type", "search_term", "device",
+    "traffic_source", "browser", "load_date", "source_file"))
+
+CLEAN_WEB_EVENTS = f"""
+SELECT * FROM (
+  SELECT TRY_CAST(event_id AS BIGINT) AS event_id, {pstamp('event_time', ALL)} AS event_time,
+    {clean('session_id')} AS session_id, {clean('customer_id')} AS customer_id, {clean('visitor_id')} AS visitor_id,
+    {clean('product_id')} AS product_id, {clean('event_type')} AS event_type, {clean('search_term')} AS search_term,
+    {clean('device')} AS device, {clean('traffic_source')} AS traffic_source, {clean('browser')} AS browser,
+    {clean('tracking_batch_id')} AS tracking_batch_id, {LINEAGE}
+  FROM web_event_logs)
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {_EVENT_SCORED} DESC,
+  ingestion_timestamp DESC NULLS LAST, tracking_batch_id DESC NULLS LAST, {_EVENT_REST}) = 1
+"""
+
+DIM_CUSTOMER = """
+SELECT DISTINCT customer_id, customer_type, customer_city, district, segment, value_potential, commercial_cluster,
+  customer_status
+FROM integrate_orders_customers
+"""
+
+DIM_PRODUCT = """
+SELECT p.product_id, p.product_name, p.category, p.brand, p.weight_grams, p.list_price, p.base_cost, p.supplier_id,
+  p.launched_on, p.ended_on, p.product_status, p.popularity, p.promo_sensitivity, p.seasonal_factor
+FROM clean_products p
+WHERE p.product_id IN (SELECT product_id FROM clean_order_lines WHERE product_id IS NOT NULL)
+"""
+
+MART_SALES_PERFORMANCE = f"""
+SELECT order_date, product_id, channel_id, year, quarter, month, month_name, product_name, category, brand,
+  product_status, channel_name, supplier_id, {_MEASURES},
+  CAST(AVG(order_total_amount) AS DECIMAL(38,8)) AS avg_order_total_amount
+FROM fact_sales
+GROUP BY order_date, product_id, channel_id, year, quarter, month, month_name, product_name, category, brand,
+  product_status, channel_name, supplier_id
+"""
+
+MART_CUSTOMER_PRODUCT_MIX = f"""
+SELECT order_date, customer_id, product_id, customer_type, customer_city, district, segment, commercial_cluster,
+  product_name, category, brand, {_MEASURES},
+  CAST(AVG(order_total_amount) AS DECIMAL(38,8)) AS avg_order_total_amount
+FROM fact_sales
+GROUP BY order_date, customer_id, product_id, customer_type, customer_city, district, segment, commercial_cluster,
+  product_name, category, brand
+"""
+
+_BREAKDOWN = """CAST(SUM(quantity_sold) AS BIGINT) AS quantity_sold,
+  CAST(SUM(net_sales_amount) AS DECIMAL(38,4)) AS net_sales_amount,
+  CAST(ROUND(SUM(gross_margin_amount), 2) AS DECIMAL(38,2)) AS gross_margin_amount,
+  CAST(COUNT(DISTINCT order_id) AS BIGINT) AS order_count"""
+
+CUSTOMER_BREAKDOWN = f"""
+SELECT 'segment' AS dimension, segment AS value, {_BREAKDOWN} FROM fact_sales GROUP BY segment
+UNION ALL SELECT 'customer_type', customer_type, {_BREAKDOWN} FROM fact_sales GROUP BY customer_type
+UNION ALL SELECT 'district', district, {_BREAKDOWN} FROM fact_sales GROUP BY district
+"""
+
+PRODUCT_CHANNEL_BREAKDOWN = f"""
+SELECT 'channel' AS level, channel_name, NULL AS product_id, NULL AS customer_id, {_BREAKDOWN}
+FROM fact_sales GROUP BY channel_name
+UNION ALL SELECT 'product', NULL, product_id, NULL, {_BREAKDOWN} FROM fact_sales GROUP BY product_id
+UNION ALL SELECT 'customer_product', NULL, product_id, customer_id, {_BREAKDOWN}
+FROM fact_sales GROUP BY customer_id, product_id
+"""
+
+TOP_CUSTOMERS_NET = """
+SELECT CAST(row_number() OVER (ORDER BY net_revenue DESC, customer_id) AS INTEGER) AS rank, *
+FROM (SELECT customer_id, CAST(SUM(net_sales_amount) AS DECIMAL(38,4)) AS net_revenue,
+        CAST(SUM(gross_margin_amount) AS DECIMAL(38,4)) AS gross_margin_amount,
+        CAST(SUM(quantity_sold) AS BIGINT) AS quantity_sold, CAST(COUNT(DISTINCT order_id) AS BIGINT) AS order_count
+      FROM fact_sales GROUP BY customer_id)
+ORDER BY net_revenue DESC, customer_id LIMIT 5
+"""
+
+TOP_COMBINATIONS = """
+SELECT * FROM (
+  SELECT 'customer_product_channel' AS level,
+    CAST(row_number() OVER (ORDER BY net_revenue DESC, customer_id, product_id, channel_name) AS INTEGER) AS rank,
+    customer_id, product_id, channel_name, net_revenue
+  FROM (SELECT customer_id, product_id, channel_name, CAST(SUM(net_sales_amount) AS DECIMAL(38,4)) AS net_revenue
+        FROM fact_sales GROUP BY customer_id, product_id, channel_name))
+WHERE rank <= 5
+UNION ALL
+SELECT * FROM (
+  SELECT 'customer_product' AS level,
+    CAST(row_number() OVER (ORDER BY net_revenue DESC, customer_id, product_id) AS INTEGER) AS rank,
+    customer_id, product_id, NULL AS channel_name, net_revenue
+  FROM (SELECT customer_id, product_id, CAST(SUM(net_sales_amount) AS DECIMAL(38,4)) AS net_revenue
+        FROM fact_sales GROUP BY customer_id, product_id))
+WHERE rank <= 5
+"""
+
+KPI_CONSISTENCY = """
+SELECT 'fact_sales' AS source, CAST(SUM(net_sales_amount) AS DECIMAL(38,4)) AS net_revenue,
+  CAST(COUNT(DISTINCT order_id) AS BIGINT) AS order_count,
+  CAST(SUM(net_sales_amount) / NULLIF(COUNT(DISTINCT order_id), 0) AS DECIMAL(38,6)) AS average_ticket
+FROM fact_sales
+UNION ALL
+SELECT 'mart_customer_sales', CAST(SUM(net_sales_amount) AS DECIMAL(38,4)), CAST(SUM(order_count) AS BIGINT),
+  CAST(SUM(net_sales_amount) / NULLIF(SUM(order_count), 0) AS DECIMAL(38,6))
+FROM (SELECT SUM(net_sales_amount) AS net_sales_amount, COUNT(DISTINCT order_id) AS order_count
+      FROM fact_sales GROUP BY order_date, customer_id, channel_id)
+UNION ALL
+SELECT 'mart_sales_performance', CAST(SUM(net_sales_amount) AS DECIMAL(38,4)), CAST(SUM(order_count) AS BIGINT),
+  CAST(SUM(net_sales_amount) / NULLIF(SUM(order_count), 0) AS DECIMAL(38,6))
+FROM (SELECT SUM(net_sales_amount) AS net_sales_amount, COUNT(DISTINCT order_id) AS order_count
+      FROM fact_sales GROUP BY order_date, product_id, channel_id)
+UNION ALL
+SELECT 'mart_customer_product_mix', CAST(SUM(net_sales_amount) AS DECIMAL(38,4)), CAST(SUM(order_count) AS BIGINT),
+  CAST(SUM(net_sales_amount) / NULLIF(SUM(order_count), 0) AS DECIMAL(38,6))
+FROM (SELECT SUM(net_sales_amount) AS net_sales_amount, COUNT(DISTINCT order_id) AS order_count
+      FROM fact_sales GROUP BY order_date, customer_id, product_id)
+"""
+
+_PERIOD_ROWS = f"(SELECT * FROM sales_overview WHERE {_PERIOD})"
+_GROSS = "CAST(SUM(gross_sales_amount) AS DECIMAL(38,4)) AS gross_sales"
+
+SALES_BY_CHANNEL = f"SELECT channel_name, {_GROSS} FROM {_PERIOD_ROWS} GROUP BY channel_name"
+
+SALESPERSON_RANKING = f"""
+SELECT salesperson_id, {_GROSS} FROM {_PERIOD_ROWS} WHERE salesperson_id <> 'UNKNOWN' GROUP BY salesperson_id
+"""
+
+SALESPERSON_BY_YEAR = f"""
+SELECT year, salesperson_id, {_GROSS} FROM {_PERIOD_ROWS} WHERE salesperson_id <> 'UNKNOWN'
+GROUP BY year, salesperson_id
+"""
+
+_ASSIGNED = f"(SELECT * FROM {_PERIOD_ROWS} WHERE salesperson_id <> 'UNKNOWN')"
+SALESPERSON_TOP_PRODUCTS = f"""
+SELECT product_name, salesperson_id, {_GROSS} FROM {_ASSIGNED}
+WHERE product_name IN (SELECT product_name FROM {_ASSIGNED} GROUP BY product_name
+                       ORDER BY SUM(gross_sales_amount) DESC, product_name LIMIT 10)
+GROUP BY product_name, salesperson_id
+"""
+
+_RANKED_NAMES = (f"(SELECT CAST(row_number() OVER (ORDER BY gross_sales DESC, product_name) AS INTEGER) AS rank, * "
+                 f"FROM (SELECT product_name, {_GROSS} FROM {_PERIOD_ROWS} GROUP BY product_name))")
+TOP_PRODUCTS_GROSS = f"""
+SELECT 5 AS top_n, rank, product_name, gross_sales FROM {_RANKED_NAMES} WHERE rank <= 5
+UNION ALL SELECT 20, rank, product_name, gross_sales FROM {_RANKED_NAMES} WHERE rank <= 20
+"""
+
+
+def _mix_sql(dims) -> str:
+    parts = [f"SELECT '{d}' AS dimension, {d} AS value, {_GROSS} FROM {_PERIOD_ROWS} GROUP BY {d}" for d in dims]
+    return (f"SELECT dimension, value, gross_sales, CAST(gross_sales AS DOUBLE) / "
+            f"NULLIF(CAST(SUM(gross_sales) OVER (PARTITION BY dimension) AS DOUBLE), 0) AS share "
+            f"FROM ({' UNION ALL '.join(parts)})")
+
+
+PRODUCT_MIX = _mix_sql(("category", "brand"))
+CUSTOMER_MIX = _mix_sql(("customer_city", "segment", "commercial_cluster"))
+
+_MONTHS_PT = "['Janeiro', 'Fevereiro', 'Março', 'Abril', 'Maio', 'Junho', 'Julho', 'Agosto', 'Setembro', " \
+             "'Outubro', 'Novembro', 'Dezembro']"
+
+DATE_HIERARCHY = f"""
+SELECT CAST(d AS DATE) AS date, CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+  'Qtr ' || quarter(d) AS quarter_label, CAST(month(d) AS INTEGER) AS month,
+  {_MONTHS_PT}[month(d)] AS month_name, CAST(day(d) AS INTEGER) AS day
+FROM (SELECT unnest(generate_series(make_date(year(MIN(order_date)), 1, 1), make_date(year(MAX(order_date)), 12, 31),
+                                    INTERVAL 1 DAY)) AS d FROM sales_overview)
+"""
+
+DAILY_PRODUCT_DEMAND = """
+SELECT order_date, product_id, CAST(SUM(quantity_sold) AS BIGINT) AS quantity_sold,
+  CAST(SUM(gross_sales_amount) AS DECIMAL(38,4)) AS gross_sales_amount,
+  CAST(SUM(net_sales_amount) AS DECIMAL(38,4)) AS net_sales_amount,
+  CAST(SUM(total_cost_amount) AS DECIMAL(38,4)) AS total_cost_amount,
+  CAST(SUM(gross_margin_amount) AS DECIMAL(38,4)) AS gross_margin_amount,
+  CAST(SUM(line_count) AS BIGINT) AS line_count, CAST(SUM(order_count) AS BIGINT) AS order_count,
+  product_name, category, brand, product_status,
+  CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customer_count,
+  CAST(COUNT(DISTINCT channel_id) AS BIGINT) AS channel_count,
+  CAST(COUNT(DISTINCT salesperson_id) AS BIGINT) AS salesperson_count,
+  CAST(SUM(net_sales_amount) / NULLIF(SUM(quantity_sold), 0) AS DECIMAL(38,6)) AS net_per_unit,
+  CAST(SUM(gross_sales_amount) / NULLIF(SUM(quantity_sold), 0) AS DECIMAL(38,6)) AS gross_per_unit,
+  CAST(SUM(total_cost_amount) / NULLIF(SUM(quantity_sold), 0) AS DECIMAL(38,6)) AS cost_per_unit,
+  CAST(SUM(gross_margin_amount) / NULLIF(SUM(quantity_sold), 0) AS DECIMAL(38,6)) AS margin_per_unit
+FROM sales_overview
+GROUP BY order_date, product_id, product_name, category, brand, product_status
+"""
+
+PRODUCT_COVERAGE = """
+SELECT product_id, MIN(order_date) AS first_date, MAX(order_date) AS last_date,
+  CAST(COUNT(*) AS BIGINT) AS active_days, CAST(SUM(quantity_sold) AS BIGINT) AS total_quantity,
+  AVG(quantity_sold) AS mean_quantity, CAST(MAX(quantity_sold) AS BIGINT) AS peak_quantity,
+  CAST(SUM(net_sales_amount) AS DECIMAL(38,4)) AS total_net,
+  COUNT(*) / (SELECT COUNT(DISTINCT order_date) FROM daily_product_demand) AS coverage_ratio,
+  CAST((SELECT COUNT(DISTINCT order_date) FROM daily_product_demand) - COUNT(*) AS BIGINT) AS inactive_days
+FROM daily_product_demand GROUP BY product_id
+"""
+
+GLOBAL_DAILY_DEMAND = """
+SELECT order_date, CAST(SUM(quantity_sold) AS BIGINT) AS quantity_sold,
+  CAST(SUM(net_sales_amount) AS DECIMAL(38,4)) AS net_sales_amount, CAST(COUNT(*) AS BIGINT) AS active_products
+FROM daily_product_demand GROUP BY order_date
+"""
+
+DEMAND_SEASONALITY = """
+SELECT CAST(month(order_date) AS INTEGER) AS month, CAST(dayofweek(order_date) + 1 AS INTEGER) AS weekday,
+  CAST(SUM(quantity_sold) AS BIGINT) AS total_quantity, AVG(quantity_sold) AS mean_quantity,
+  CAST(COUNT(DISTINCT order_date) AS BIGINT) AS date_count, CAST(COUNT(DISTINCT product_id) AS BIGINT) AS product_count
+FROM daily_product_demand GROUP BY 1, 2
+"""
+
+COMPLETE_DEMAND_SERIES = """
+SELECT d.order_date, p.product_id, COALESCE(x.quantity_sold, 0) AS quantity_sold,
+  COALESCE(x.net_sales_amount, 0) AS net_sales_amount, COALESCE(x.gross_sales_amount, 0) AS gross_sales_amount,
+  COALESCE(x.line_count, 0) AS line_count, COALESCE(x.order_count, 0) AS order_count,
+  COALESCE(x.customer_count, 0) AS customer_count, x.net_per_unit, p.category, p.brand
+FROM (SELECT DISTINCT order_date FROM daily_product_demand) d
+CROSS JOIN (SELECT DISTINCT product_id, category, brand FROM daily_product_demand) p
+LEFT JOIN daily_product_demand x ON x.order_date = d.order_date AND x.product_id = p.product_id
+"""
+
+DEMAND_SPARSITY = """
+SELECT product_id, CAST(COUNT(*) AS BIGINT) AS total_days,
+  CAST(COUNT(*) FILTER (WHERE quantity_sold > 0) AS BIGINT) AS active_days,
+  CAST(COUNT(*) - COUNT(*) FILTER (WHERE quantity_sold > 0) AS BIGINT) AS zero_days,
+  COUNT(*) FILTER (WHERE quantity_sold > 0) / COUNT(*) AS active_ratio,
+  (COUNT(*) - COUNT(*) FILTER (WHERE quantity_sold > 0)) / COUNT(*) AS zero_ratio,
+  CAST(SUM(quantity_sold) AS BIGINT) AS total_quantity, CAST(MAX(quantity_sold) AS BIGINT) AS peak_quantity,
+  AVG(quantity_sold) AS mean_quantity, AVG(quantity_sold) FILTER (WHERE quantity_sold > 0) AS mean_active_quantity
+FROM complete_demand_series GROUP BY product_id
+"""
+
+_W = "OVER (PARTITION BY product_id ORDER BY order_date"
+TRAINING_FEATURES = f"""
+SELECT * FROM (
+  SELECT order_date, product_id, quantity_sold,
+    lag(quantity_sold, 1) {_W}) AS lag_1, lag(quantity_sold, 7) {_W}) AS lag_7,
+    lag(quantity_sold, 30) {_W}) AS lag_30, lag(quantity_sold, 90) {_W}) AS lag_90,
+    lag(quantity_sold, 365) {_W}) AS lag_365,
+    AVG(quantity_sold) {_W} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS roll_7,
+    AVG(quantity_sold) {_W} ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS roll_30,
+    AVG(quantity_sold) {_W} ROWS BETWEEN 90 PRECEDING AND 1 PRECEDING) AS roll_90,
+    CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+    CAST(day(order_date) AS INTEGER) AS day, CAST(quarter(order_date) AS INTEGER) AS quarter,
+    CAST(weekofyear(order_date) AS INTEGER) AS week_of_year, CAST(dayofweek(order_date) + 1 AS INTEGER) AS weekday,
+    CAST(dayofweek(order_date) IN (0, 6) AS INTEGER) AS is_weekend
+  FROM complete_demand_series
+  WHERE product_id IN (SELECT product_id FROM complete_demand_series GROUP BY product_id
+                       HAVING COUNT(*) FILTER (WHERE quantity_sold > 0) / COUNT(*) >= 0.5))
+WHERE lag_365 IS NOT NULL
+"""
+
+TEMPORAL_SPLIT = """
+SELECT order_date, product_id,
+  CASE WHEN order_date >= (SELECT MAX(order_date) FROM training_features) - INTERVAL 89 DAY THEN 'test'
+       WHEN order_date >= (SELECT MAX(order_date) FROM training_features) - INTERVAL 179 DAY THEN 'validation'
+       ELSE 'train' END AS split
+FROM training_features
+"""
+
+BASELINE_FORECAST_ERRORS = """
+SELECT model, AVG(ABS(quantity_sold - prediction)) AS mae, SQRT(AVG(POWER(quantity_sold - prediction, 2))) AS rmse
+FROM (SELECT quantity_sold, 'lag_1' AS model, GREATEST(CAST(lag_1 AS DOUBLE), 0) AS prediction FROM validation_features
+      UNION ALL SELECT quantity_sold, 'rolling_mean_7', GREATEST(roll_7, 0) FROM validation_features
+      UNION ALL SELECT quantity_sold, 'rolling_mean_30', GREATEST(roll_30, 0) FROM validation_features
+      UNION ALL SELECT quantity_sold, 'rolling_mean_90', GREATEST(roll_90, 0) FROM validation_features)
+GROUP BY model
+"""
+
+_NORM = "trim(regexp_replace(lower(COALESCE({c}, '')), '[^a-zA-Z0-9À-ÿ ]', ' ', 'g'))"
+
+
+def norm(c: str) -> str:
+    return _NORM.format(c=c)
+
+
+RECOVERY_CONTEXT = f"""
+SELECT l.line_id, l.unit_sale_price, l.unit_cost,
+  trim(concat_ws(' ', {norm('l.line_note')}, {norm('o.order_note')})) AS context
+FROM clean_order_lines l LEFT JOIN integrate_orders_customers o ON l.order_id = o.order_id
+WHERE l.product_id IS NULL
+"""
+
+RECOVERY_PAIRS = f"""
+SELECT line_id, product_id,
+  COALESCE(unit_sale_price = list_price, false) AS price, COALESCE(unit_cost = base_cost, false) AS cost,
+  length(n) >= 4 AND strpos(context, n) > 0 AS name, length(b) >= 3 AND strpos(context, b) > 0 AS brand,
+  length(c) >= 3 AND strpos(context, c) > 0 AS category
+FROM recovery_context
+CROSS JOIN (SELECT product_id, list_price, base_cost, {norm('product_name')} AS n, {norm('brand')} AS b,
+              {norm('category')} AS c FROM clean_products)
+"""
+
+SCORE_PRODUCT_CANDIDATES = """
+SELECT line_id, product_id,
+  CAST(CASE WHEN price AND cost THEN 100 ELSE 0 END + CASE WHEN price THEN 40 ELSE 0 END
+       + CASE WHEN cost THEN 30 ELSE 0 END + CASE WHEN name THEN 25 ELSE 0 END
+       + CASE WHEN brand THEN 10 ELSE 0 END + CASE WHEN category THEN 5 ELSE 0 END AS INTEGER) AS score,
+  CASE WHEN price AND cost AND name THEN 'EXACT_PRICE_COST + NAME'
+       WHEN price AND cost AND brand THEN 'EXACT_PRICE_COST + BRAND'
+       WHEN price AND cost THEN 'EXACT_PRICE_COST'
+       WHEN price AND name THEN 'PRICE + NAME'
+       WHEN cost AND name THEN 'COST + NAME'
+       WHEN name THEN 'NAME ONLY'
+       WHEN brand THEN 'BRAND ONLY'
+       ELSE 'NO RELEVANT MATCH' END AS label
+FROM recovery_pairs
+WHERE price OR cost OR name OR brand OR category
+"""
+
+RECOVER_MISSING_PRODUCTS = """
+SELECT line_id, product_id AS best_product_id, score AS best_score, CAST(tied AS BIGINT) AS tied_count,
+  label AS best_label,
+  CASE WHEN tied > 1 THEN 'AMBIGUOUS' WHEN score >= 100 THEN 'HIGH CONFIDENCE'
+       WHEN score >= 65 THEN 'MEDIUM CONFIDENCE' ELSE 'NO SAFE RECOVERY' END AS status
+FROM (SELECT *, COUNT(*) FILTER (WHERE score = best) OVER (PARTITION BY line_id) AS tied,
+        row_number() OVER (PARTITION BY line_id ORDER BY score DESC, product_id) AS rn
+      FROM (SELECT *, MAX(score) OVER (PARTITION BY line_id) AS best FROM score_product_candidates))
+WHERE rn = 1
+"""
+
+RECOVERY_SUMMARY = """
+SELECT status, best_label, CAST(COUNT(*) AS BIGINT) AS line_count FROM recover_missing_products GROUP BY 1, 2
+UNION ALL
+SELECT 'NO CANDIDATE', NULL, CAST(COUNT(*) AS BIGINT) FROM clean_order_lines
+WHERE product_id IS NULL AND line_id NOT IN (SELECT line_id FROM recover_missing_products)
+"""
+
+WEB_EVENT_RULES = """
+SELECT * FROM (SELECT
+  CAST(COUNT(*) FILTER (WHERE event_type NOT IN ('view', 'search', 'add_to_cart', 'purchase')) AS BIGINT)
+    AS event_type_domain,
+  CAST(COUNT(*) FILTER (WHERE device NOT IN ('Desktop', 'Mobile', 'Tablet')) AS BIGINT) AS device_domain,
+  CAST(COUNT(*) FILTER (WHERE traffic_source NOT IN ('Orgânico', 'Anúncio', 'Direto', 'Email', 'Social')) AS BIGINT)
+    AS traffic_source_domain,
+  CAST(COUNT(*) FILTER (WHERE browser NOT IN ('Chrome', 'Edge', 'Firefox', 'Safari')) AS BIGINT) AS browser_domain,
+  CAST(COUNT(*) FILTER (WHERE (event_type = 'search' AND search_term IS NULL)
+                          OR (event_type <> 'search' AND search_term IS NOT NULL)) AS BIGINT) AS search_term_iff_search,
+  CAST(COUNT(*) FILTER (WHERE customer_id IS NULL AND visitor_id IS NULL) AS BIGINT) AS identity_present,
+  CAST(COUNT(*) FILTER (WHERE event_id <= 0) AS BIGINT) AS id_positive
+FROM clean_web_events) UNPIVOT (violations FOR rule_name IN (event_type_domain, device_domain, traffic_source_domain,
+  browser_domain, search_term_iff_search, identity_present, id_positive))
+"""
+
+SALESPERSON_RULES = """
+SELECT * FROM (SELECT
+  CAST(COUNT(*) FILTER (WHERE salesperson_status NOT IN ('Ativo', 'Inativo')) AS BIGINT) AS status_domain,
+  CAST(COUNT(*) FILTER (WHERE age <= 18) AS BIGINT) AS adult,
+  CAST(COUNT(*) FILTER (WHERE has_children NOT IN (0, 1)) AS BIGINT) AS children_flag,
+  CAST(COUNT(*) FILTER (WHERE performance_score <= 0) AS BIGINT) AS score_positive,
+  CAST(COUNT(*) FILTER (WHERE salesperson_status = 'Ativo' AND left_on IS NOT NULL) AS BIGINT) AS active_without_exit,
+  CAST(COUNT(*) FILTER (WHERE salesperson_status = 'Inativo' AND left_on IS NULL) AS BIGINT) AS inactive_with_exit,
+  CAST(COUNT(*) FILTER (WHERE left_on < hired_on) AS BIGINT) AS exit_after_hire
+FROM clean_salespersons) UNPIVOT (violations FOR rule_name IN (status_domain, adult, children_flag, score_positive,
+  active_without_exit, inactive_with_exit, exit_after_hire))
+"""
+
+SALESPERSON_ACTIVE_DAYS = """
+SELECT c.calendar_date, s.salesperson_id
+FROM (SELECT DISTINCT calendar_date FROM clean_calendar WHERE calendar_date IS NOT NULL) c
+JOIN clean_salespersons s ON s.hired_on <= c.calendar_date AND (s.left_on IS NULL OR c.calendar_date <= s.left_on)
+WHERE s.hired_on IS NOT NULL AND (s.left_on IS NULL OR s.left_on >= s.hired_on)
+"""
+
+WEATHER_PROFILE = """
+SELECT city, CAST(ROUND(AVG(avg_temperature), 2) AS DECIMAL(38,2)) AS mean_temperature,
+  CAST(ROUND(MIN(min_temperature), 2) AS DECIMAL(38,2)) AS lowest_temperature,
+  CAST(ROUND(MAX(max_temperature), 2) AS DECIMAL(38,2)) AS highest_temperature,
+  CAST(ROUND(AVG(precipitation_mm), 2) AS DECIMAL(38,2)) AS mean_precipitation_mm,
+  CAST(ROUND(AVG(avg_humidity), 2) AS DECIMAL(38,2)) AS mean_humidity,
+  CAST(ROUND(AVG(wind_kmh), 2) AS DECIMAL(38,2)) AS mean_wind_kmh
+FROM clean_weather GROUP BY city
+"""
+
+DUPLICATE_ORDER_GROUPS = """
+SELECT order_id, CAST(COUNT(*) AS BIGINT) AS row_count FROM clean_orders WHERE order_id IS NOT NULL
+GROUP BY order_id HAVING COUNT(*) > 1
+"""
+
+_L = "(SELECT DISTINCT customer_id FROM clean_orders WHERE customer_id IS NOT NULL)"
+_R = "(SELECT DISTINCT customer_id FROM clean_customers WHERE customer_id IS NOT NULL)"
+ORDER_CUSTOMER_KEY_COVERAGE = f"""
+SELECT CAST((SELECT COUNT(*) FROM {_L}) AS BIGINT) AS left_keys, CAST((SELECT COUNT(*) FROM {_R}) AS BIGINT) AS right_keys,
+  CAST((SELECT COUNT(*) FROM {_L} WHERE customer_id NOT IN (SELECT customer_id FROM {_R})) AS BIGINT) AS left_only,
+  CAST((SELECT COUNT(*) FROM {_R} WHERE customer_id NOT IN (SELECT customer_id FROM {_L})) AS BIGINT) AS right_only,
+  CAST((SELECT COUNT(*) FROM {_L} WHERE customer_id IN (SELECT customer_id FROM {_R})) AS BIGINT) AS shared,
+  COALESCE(100.0 * (SELECT COUNT(*) FROM {_L} WHERE customer_id IN (SELECT customer_id FROM {_R}))
+           / NULLIF((SELECT COUNT(*) FROM {_L}), 0), 0) AS match_rate
+"""
+
+CHECK_FACT_ORPHANS = """
+SELECT check_name, violations, CASE WHEN violations = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM (SELECT * FROM (SELECT
+  CAST(COUNT(*) FILTER (WHERE product_name IS NULL) AS BIGINT) AS product_name_null,
+  CAST(COUNT(*) FILTER (WHERE channel_name IS NULL) AS BIGINT) AS channel_name_null,
+  CAST(COUNT(*) FILTER (WHERE year IS NULL) AS BIGINT) AS year_null,
+  CAST(COUNT(*) FILTER (WHERE salesperson_id IS NULL) AS BIGINT) AS salesperson_null
+FROM fact_sales) UNPIVOT (violations FOR check_name IN (product_name_null, channel_name_null, year_null,
+  salesperson_null)))
+"""
+
+CHECK_ORDER_TOTALS = """
+SELECT line_id, order_id, CAST(order_total_amount AS DECIMAL(38,4)) AS order_total_amount,
+  CAST(recomputed AS DECIMAL(38,4)) AS recomputed_total
+FROM (SELECT *, SUM(net_sales_amount) OVER (PARTITION BY order_id) AS recomputed FROM fact_sales)
+WHERE ABS(order_total_amount - recomputed) > 0.01
+"""
+
 # Layer expressions and the layers each depends on, in build order.
 LAYERS = {
     "clean_order_lines": CLEAN_ORDER_LINES,
@@ -297,9 +728,21 @@ LAYERS = {
     "clean_channels": CLEAN_CHANNELS,
     "clean_calendar": CLEAN_CALENDAR,
     "clean_weather": CLEAN_WEATHER,
+    "clean_salespersons": CLEAN_SALESPERSONS,
+    "clean_web_events": CLEAN_WEB_EVENTS,
     "integrate_orders_customers": INTEGRATE_ORDERS_CUSTOMERS,
     "fact_sales": FACT_SALES,
     "sales_overview": SALES_OVERVIEW,
+    "daily_product_demand": DAILY_PRODUCT_DEMAND,
+    "complete_demand_series": COMPLETE_DEMAND_SERIES,
+    "training_features": TRAINING_FEATURES,
+    "recovery_context": RECOVERY_CONTEXT,
+    "recovery_pairs": RECOVERY_PAIRS,
+    "score_product_candidates": SCORE_PRODUCT_CANDIDATES,
+    "recover_missing_products": RECOVER_MISSING_PRODUCTS,
+    "validation_features": "SELECT f.* FROM training_features f JOIN temporal_split s USING (order_date, product_id) "
+         "WHERE s.split = 'validation'",
+    "temporal_split": TEMPORAL_SPLIT,
 }
 DEPENDS = {
     "integrate_orders_customers": ["clean_orders", "clean_customers", "clean_segments", "clean_statuses"],
@@ -319,6 +762,47 @@ DEPENDS = {
     "order_key_profile": ["clean_orders"],
     "customers_without_orders": ["clean_customers", "clean_orders"],
     "missing_product_impact": ["clean_order_lines"],
+    "clean_web_events": [],
+    "dim_customer": ["integrate_orders_customers"],
+    "dim_product": ["clean_products", "clean_order_lines"],
+    "mart_sales_performance": ["fact_sales"],
+    "mart_customer_product_mix": ["fact_sales"],
+    "customer_breakdown": ["fact_sales"],
+    "product_channel_breakdown": ["fact_sales"],
+    "top_customers_net": ["fact_sales"],
+    "top_combinations": ["fact_sales"],
+    "kpi_consistency": ["fact_sales"],
+    "sales_by_channel": ["sales_overview"],
+    "salesperson_ranking": ["sales_overview"],
+    "salesperson_by_year": ["sales_overview"],
+    "salesperson_top_products": ["sales_overview"],
+    "top_products_gross": ["sales_overview"],
+    "product_mix": ["sales_overview"],
+    "customer_mix": ["sales_overview"],
+    "date_hierarchy": ["sales_overview"],
+    "daily_product_demand": ["sales_overview"],
+    "product_coverage": ["daily_product_demand"],
+    "global_daily_demand": ["daily_product_demand"],
+    "demand_seasonality": ["daily_product_demand"],
+    "complete_demand_series": ["daily_product_demand"],
+    "demand_sparsity": ["complete_demand_series"],
+    "training_features": ["complete_demand_series"],
+    "temporal_split": ["training_features"],
+    "validation_features": ["training_features", "temporal_split"],
+    "baseline_forecast_errors": ["validation_features"],
+    "recovery_context": ["clean_order_lines", "integrate_orders_customers"],
+    "recovery_pairs": ["recovery_context", "clean_products"],
+    "score_product_candidates": ["recovery_pairs"],
+    "recover_missing_products": ["score_product_candidates"],
+    "recovery_summary": ["recover_missing_products", "clean_order_lines"],
+    "web_event_rules": ["clean_web_events"],
+    "salesperson_rules": ["clean_salespersons"],
+    "salesperson_active_days": ["clean_calendar", "clean_salespersons"],
+    "weather_profile": ["clean_weather"],
+    "duplicate_order_groups": ["clean_orders"],
+    "order_customer_key_coverage": ["clean_orders", "clean_customers"],
+    "check_fact_orphans": ["fact_sales"],
+    "check_order_totals": ["fact_sales"],
 }
 QUERIES = {
     "clean_order_lines": CLEAN_ORDER_LINES,
@@ -345,6 +829,47 @@ QUERIES = {
     "order_key_profile": ORDER_KEY_PROFILE,
     "customers_without_orders": CUSTOMERS_WITHOUT_ORDERS,
     "missing_product_impact": MISSING_PRODUCT_IMPACT,
+    "clean_salespersons": CLEAN_SALESPERSONS,
+    "clean_suppliers": CLEAN_SUPPLIERS,
+    "clean_weather": CLEAN_WEATHER,
+    "clean_web_events": CLEAN_WEB_EVENTS,
+    "dim_customer": DIM_CUSTOMER,
+    "dim_product": DIM_PRODUCT,
+    "mart_sales_performance": MART_SALES_PERFORMANCE,
+    "mart_customer_product_mix": MART_CUSTOMER_PRODUCT_MIX,
+    "customer_breakdown": CUSTOMER_BREAKDOWN,
+    "product_channel_breakdown": PRODUCT_CHANNEL_BREAKDOWN,
+    "top_customers_net": TOP_CUSTOMERS_NET,
+    "top_combinations": TOP_COMBINATIONS,
+    "kpi_consistency": KPI_CONSISTENCY,
+    "sales_by_channel": SALES_BY_CHANNEL,
+    "salesperson_ranking": SALESPERSON_RANKING,
+    "salesperson_by_year": SALESPERSON_BY_YEAR,
+    "salesperson_top_products": SALESPERSON_TOP_PRODUCTS,
+    "top_products_gross": TOP_PRODUCTS_GROSS,
+    "product_mix": PRODUCT_MIX,
+    "customer_mix": CUSTOMER_MIX,
+    "date_hierarchy": DATE_HIERARCHY,
+    "daily_product_demand": DAILY_PRODUCT_DEMAND,
+    "product_coverage": PRODUCT_COVERAGE,
+    "global_daily_demand": GLOBAL_DAILY_DEMAND,
+    "demand_seasonality": DEMAND_SEASONALITY,
+    "complete_demand_series": COMPLETE_DEMAND_SERIES,
+    "demand_sparsity": DEMAND_SPARSITY,
+    "training_features": TRAINING_FEATURES,
+    "temporal_split": TEMPORAL_SPLIT,
+    "baseline_forecast_errors": BASELINE_FORECAST_ERRORS,
+    "score_product_candidates": SCORE_PRODUCT_CANDIDATES,
+    "recover_missing_products": RECOVER_MISSING_PRODUCTS,
+    "recovery_summary": RECOVERY_SUMMARY,
+    "web_event_rules": WEB_EVENT_RULES,
+    "salesperson_rules": SALESPERSON_RULES,
+    "salesperson_active_days": SALESPERSON_ACTIVE_DAYS,
+    "weather_profile": WEATHER_PROFILE,
+    "duplicate_order_groups": DUPLICATE_ORDER_GROUPS,
+    "order_customer_key_coverage": ORDER_CUSTOMER_KEY_COVERAGE,
+    "check_fact_orphans": CHECK_FACT_ORPHANS,
+    "check_order_totals": CHECK_ORDER_TOTALS,
 }
 
 
