@@ -547,3 +547,38 @@ def route_landing_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_channel_margin(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gross sales, net sales, margin and margin % by month and channel."""
     return dashboard.monthly_channel_margin(_chain(spark, base_dir).overview)
+
+
+def demand_sparsity_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Overall sparsity of the panel: mean, min and max zero ratio and products at
+    ≥ 0.5 and ≥ 0.7 zero days."""
+    from wholesail.plans import forecast
+    return forecast.sparsity_overview(demand_sparsity(spark, base_dir))
+
+
+def training_feature_null_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULL count and share per feature column before rows without lag 365 are dropped."""
+    from pyspark.sql import functions as F
+
+    from wholesail.plans import forecast
+    series = complete_demand_series(spark, base_dir)
+    sparse = forecast.demand_sparsity(series).where(F.col("active_ratio") >= forecast.MIN_ACTIVE_RATIO)
+    dense = series.select("order_date", "product_id", "quantity_sold").join(
+        sparse.select("product_id"), "product_id", "left_semi")
+    feats = forecast.lag_features(dense, "product_id", "order_date", "quantity_sold", forecast.LAGS)
+    feats = forecast.rolling_features(feats, "product_id", "order_date", "quantity_sold", forecast.ROLLS)
+    return forecast.feature_null_rates(feats)
+
+
+def table_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Format, file count and bytes of each raw feed table."""
+    from pyspark.sql import functions as F
+
+    from wholesail.sources.sinks import table_detail as detail
+    from wholesail.sources.tables import RAW_FEEDS, RawTables
+    raw = RawTables(spark, base_dir)
+    out = None
+    for name in RAW_FEEDS:
+        part = detail(spark, raw.path(name)).select(F.lit(name).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
