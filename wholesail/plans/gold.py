@@ -79,7 +79,8 @@ CUSTOMER_ATTRIBUTES = ("customer_type", "customer_city", "district", "segment",
 def dim_customer(orders_customers: DataFrame, enforce: bool = True) -> DataFrame:
     """Customer dimension holding only customers with at least one order."""
     cols = ("customer_id", *CUSTOMER_ATTRIBUTES)
-    out = orders_customers.select(*cols).distinct()
+    # One shuffle on the key serves both the distinct and the repeated-key gate.
+    out = orders_customers.select(*cols).repartition("customer_id").distinct()
     if not enforce:
         return out
     out = fail_on_nulls(out, cols, "gold customer")

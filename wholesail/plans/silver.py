@@ -81,9 +81,15 @@ def standardize(raw: DataFrame, contract: C.Contract) -> DataFrame:
 
 
 def deduplicate(df: DataFrame, contract: C.Contract) -> DataFrame:
-    """Apply the contract's deduplication: exact rows, latest copy, or fullest copy."""
+    """Apply the contract's deduplication: exact rows, latest copy, or fullest copy.
+
+    Exact-row deduplication of a keyed feed is hash-partitioned by the key
+    first: that one shuffle clusters the rows for ``distinct`` (the key is a
+    subset of the row) and for every later window or join on the key, which
+    would otherwise shuffle again.
+    """
     if contract.dedup == "distinct":
-        return df.distinct()
+        return df.repartition(*contract.key).distinct() if contract.key else df.distinct()
     if contract.dedup == "latest":
         return dedup_latest(df, contract.key)
     if contract.dedup == "most_complete":
