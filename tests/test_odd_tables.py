@@ -36,3 +36,12 @@ def test_gated_job_stops(spark, odd):
 def test_repeated_order_ids_are_profiled(spark, odd):
     r = jobs.order_key_profile(spark, odd).first()
     assert r.duplicated_keys > 0 and not r.is_primary_key
+
+
+def test_refresh_stops_at_first_failed_gate(spark, odd):
+    from wholesail.plans.refresh import Refresh
+
+    run = Refresh(spark, odd)
+    with pytest.raises(Exception, match="silver customers: NULL"):
+        run.run()
+    assert [entry[2] for entry in run.log if entry[1] != "raw"] == []

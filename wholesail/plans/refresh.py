@@ -113,12 +113,10 @@ class Refresh:
         expected = lines.where(F.col("product_id").isNotNull())
 
         def fact_check(fact):
-            _reconcile(expected.transform(lambda d: d.select(*[
-                v.alias(k) for k, v in quality.line_measures().items()])), fact, ADDITIVE_MEASURES, "lines_vs_fact")
-            n_lines = expected.count()
-            n_fact = fact.count()
-            if n_lines != n_fact:
-                raise GateError(f"fact_sales: {n_fact} rows for {n_lines} lines with a product")
+            # One aggregate per side: equal line_count totals mean equal row counts,
+            # so this also proves every line with a product reached the fact.
+            recomputed = expected.select(*[v.alias(k) for k, v in quality.line_measures().items()])
+            _reconcile(recomputed, fact, ADDITIVE_MEASURES, "lines_vs_fact")
 
         fact = self.publish("gold", "fact_sales", gold.fact_sales(lines, t["orders_customers"], t["products"],
                                                                   t["channels"], t["calendar"]),

@@ -19,7 +19,6 @@ from wholesail.operators.window import dedup_latest, dedup_most_complete
 from wholesail.plans import contracts as C
 from wholesail.plans.gates import fail_on_nulls, fail_on_repeated_key, fail_rows
 from wholesail.plans.rules import (
-    calendar_rules,
     product_rules,
     salesperson_rules,
     weather_rules,
