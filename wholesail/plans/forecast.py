@@ -279,6 +279,9 @@ def forecast_random_forest(encoded: DataFrame, num_trees: int = 200, max_depth:
 # weight instead of shrinking it from a base score, so leaves hold at least
 # 5 rows (depth 6, as for the forest) or 20 rows (depth 5, the usual minimum
 # of a leaf-wise booster) to keep that first tree from memorising single days.
+# Models are compared on MAE and daily demand has spikes, so the boosters
+# minimise absolute error.
+BOOSTED_LOSS = "absolute"
 BOOSTED_PRESETS = {"gbt_depth_6": (6, 5), "gbt_depth_5": (5, 20)}
 
 
@@ -289,7 +292,8 @@ def forecast_boosted_trees(encoded: DataFrame, rounds: int = 300, rate: float =
     for name, (depth, min_leaf) in (presets or BOOSTED_PRESETS).items():
         gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=rounds, stepSize=rate,
                            subsamplingRate=sampling, featureSubsetStrategy=str(sampling), maxDepth=depth,
-                           minInstancesPerNode=min_leaf, seed=seed, checkpointInterval=10)
+                           minInstancesPerNode=min_leaf, lossType=BOOSTED_LOSS, seed=seed,
+                           checkpointInterval=10)
         part = _fit_predict(gbt, encoded, name)
         out = part if out is None else out.unionByName(part)
     return out
