@@ -181,20 +181,31 @@ def clean_web_events(raw: DataFrame, enforce: bool = True) -> DataFrame:
     return fail_rows(out, {"event_type_domain": web_event_rules()["event_type_domain"]}, "silver web events")
 
 
+# Region of each Portuguese district and autonomous region, district -> region.
+DISTRICT_REGIONS = {
+    "Aveiro": "Centro", "Beja": "Alentejo", "Braga": "Norte", "Bragança": "Norte", "Castelo Branco": "Centro",
+    "Coimbra": "Centro", "Évora": "Alentejo", "Faro": "Algarve", "Guarda": "Centro", "Leiria": "Centro",
+    "Lisboa": "Lisboa", "Portalegre": "Alentejo", "Porto": "Norte", "Santarém": "Centro", "Setúbal": "Lisboa",
+    "Viana do Castelo": "Norte", "Vila Real": "Norte", "Viseu": "Centro", "Açores": "Açores", "Madeira": "Madeira",
+}
+
+
 def locations_from_customers(customers: DataFrame) -> DataFrame:
     """A locations list derived from the customers' cities and districts.
 
     The landed tables carry no locations feed; this gives ``clean_locations``
     its input from the data: one row per distinct (city, district), an id built
-    from both, and the district as region.
+    from both, and the district's region. A district outside the table keeps
+    its own name as region, for the region rule to report.
     """
     places = customers.select(clean_string("city").alias("city"), clean_string("district").alias("district"))
     places = places.where(F.col("city").isNotNull() & F.col("district").isNotNull()).distinct()
+    regions = F.create_map(*[F.lit(x) for kv in DISTRICT_REGIONS.items() for x in kv])
     return places.select(
         F.concat_ws("|", "district", "city").alias("location_id"),
         "city",
         "district",
-        F.col("district").alias("region"),
+        F.coalesce(F.element_at(regions, F.col("district")), F.col("district")).alias("region"),
         F.lit(None).cast("date").alias("load_date"),
         F.lit(None).cast("timestamp").alias("ingestion_timestamp"),
         F.lit(None).cast("string").alias("source_file"),
