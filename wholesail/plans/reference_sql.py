@@ -52,15 +52,15 @@ SELECT * EXCLUDE (rn) FROM (
   FROM erp_order_lines) WHERE rn = 1
 """
 
-CLEAN_ORDERS = f"""
-SELECT DISTINCT {clean('order_id')} AS order_id, {pdate('order_date', ALL)} AS order_date,
+_ORDERS_SELECT = f"""{clean('order_id')} AS order_id, {pdate('order_date', ALL)} AS order_date,
   {clean('customer_id')} AS customer_id, {clean('channel_id')} AS channel_id,
   {clean('salesperson_id')} AS salesperson_id, {clean('delivery_city')} AS delivery_city,
   {clean('order_status')} AS order_status, {strict_int('delivery_days')} AS delivery_days,
   {clean('order_note')} AS order_note, {clean('source_system')} AS source_system,
   {clean('last_editor')} AS last_editor, {LINEAGE}
-FROM erp_orders
-"""
+FROM erp_orders"""
+CLEAN_ORDERS = f"SELECT DISTINCT {_ORDERS_SELECT}"
+CLEAN_ORDERS_ALL = f"SELECT {_ORDERS_SELECT}"
 
 CLEAN_CUSTOMERS = f"""
 SELECT DISTINCT {clean('customer_id')} AS customer_id, {clean('customer_name')} AS customer_name,
@@ -717,10 +717,134 @@ FROM (SELECT *, SUM(net_sales_amount) OVER (PARTITION BY order_id) AS recomputed
 WHERE ABS(order_total_amount - recomputed) > 0.01
 """
 
+DIM_CALENDAR = """
+SELECT calendar_date, year, month, day, quarter, month_name, day_of_week, day_name, is_weekend, is_month_start,
+  is_month_end
+FROM clean_calendar
+"""
+
+DIM_WEATHER = """
+SELECT weather_date, city, avg_temperature, min_temperature, max_temperature, did_rain, precipitation_mm,
+  avg_humidity, wind_kmh, weather_source
+FROM clean_weather
+"""
+
+CALENDAR_RULES = """
+SELECT * FROM (SELECT
+  CAST(COUNT(*) FILTER (WHERE NOT (month BETWEEN 1 AND 12)) AS BIGINT) AS month_range,
+  CAST(COUNT(*) FILTER (WHERE NOT (day BETWEEN 1 AND 31)) AS BIGINT) AS day_range,
+  CAST(COUNT(*) FILTER (WHERE NOT (quarter BETWEEN 1 AND 4)) AS BIGINT) AS quarter_range,
+  CAST(COUNT(*) FILTER (WHERE year <> year(calendar_date)) AS BIGINT) AS year_matches,
+  CAST(COUNT(*) FILTER (WHERE month <> month(calendar_date)) AS BIGINT) AS month_matches,
+  CAST(COUNT(*) FILTER (WHERE day <> day(calendar_date)) AS BIGINT) AS day_matches
+FROM clean_calendar) UNPIVOT (violations FOR rule_name IN (month_range, day_range, quarter_range, year_matches,
+  month_matches, day_matches))
+"""
+
+RECONCILE_FACT_ROWS = """
+SELECT 'fact_vs_lines' AS check_name,
+  CAST(COUNT(*) FILTER (WHERE product_id IS NOT NULL) AS BIGINT) AS source_rows,
+  CAST((SELECT COUNT(*) FROM fact_sales) AS BIGINT) AS target_rows,
+  CAST(COUNT(*) FILTER (WHERE product_id IS NULL) AS BIGINT) AS excluded_rows,
+  COALESCE(COUNT(*) FILTER (WHERE product_id IS NULL) / NULLIF(COUNT(*), 0), 0) AS excluded_share,
+  CASE WHEN COUNT(*) FILTER (WHERE product_id IS NOT NULL) = (SELECT COUNT(*) FROM fact_sales)
+       THEN 'PASS' ELSE 'FAIL' END AS status
+FROM clean_order_lines
+UNION ALL
+SELECT 'integrated_vs_orders', CAST(COUNT(DISTINCT order_id) AS BIGINT),
+  CAST((SELECT COUNT(*) FROM integrate_orders_customers) AS BIGINT), CAST(0 AS BIGINT), 0.0,
+  CASE WHEN COUNT(DISTINCT order_id) = (SELECT COUNT(*) FROM integrate_orders_customers) THEN 'PASS' ELSE 'FAIL' END
+FROM clean_orders
+"""
+
+_SIX = ("quantity_sold", "gross_sales_amount", "net_sales_amount", "total_cost_amount", "gross_margin_amount",
+        "line_count")
+
+
+def _totals_sql(rel: str, exprs) -> str:
+    cols = ", ".join(f"CAST(COALESCE(SUM({e}), 0) AS DECIMAL(38,4)) AS {m}" for m, e in zip(_SIX, exprs))
+    return f"(SELECT * FROM (SELECT {cols} FROM {rel}) UNPIVOT (total FOR measure IN ({', '.join(_SIX)})))"
+
+
+_LINE_EXPRS = ("quantity", "quantity * unit_list_price", "quantity * unit_sale_price", "quantity * unit_cost",
+               "quantity * unit_sale_price - quantity * unit_cost", "1")
+
+
+def _reconcile_sql(name: str, source: str, target: str) -> str:
+    return (f"SELECT '{name}' AS comparison, s.measure, s.total AS source_total, t.total AS target_total, "
+            f"CAST(ABS(s.total - t.total) AS DECIMAL(38,4)) AS difference, "
+            f"CASE WHEN ABS(s.total - t.total) <= 0.01 THEN 'PASS' ELSE 'FAIL' END AS status "
+            f"FROM {source} s JOIN {target} t USING (measure)")
+
+
+RECONCILE_FACT_MEASURES = (
+    _reconcile_sql("lines_vs_fact", _totals_sql("(SELECT * FROM clean_order_lines WHERE product_id IS NOT NULL)",
+                                                _LINE_EXPRS), _totals_sql("fact_sales", _SIX))
+    + "\nUNION ALL\n"
+    + _reconcile_sql("fact_vs_overview", _totals_sql("fact_sales", _SIX), _totals_sql("sales_overview", _SIX)))
+
+_GRAIN_A = "order_date, customer_id, product_id, channel_id"
+GRAIN_CHANGE_IMPACT = f"""
+SELECT a.measure, CAST(a.n AS BIGINT) AS rows_a, CAST(b.n AS BIGINT) AS rows_b, a.total AS total_a,
+  b.total AS total_b, a.total = b.total AS equal
+FROM (SELECT * FROM (SELECT COUNT(*) AS n, {', '.join(f'CAST(SUM({m}) AS DECIMAL(38,4)) AS {m}' for m in _SIX)}
+        FROM (SELECT {_GRAIN_A}, {', '.join(f'SUM({m}) AS {m}' for m in _SIX)} FROM fact_sales GROUP BY {_GRAIN_A}))
+      UNPIVOT (total FOR measure IN ({', '.join(_SIX)}))) a
+JOIN (SELECT * FROM (SELECT COUNT(*) AS n, {', '.join(f'CAST(SUM({m}) AS DECIMAL(38,4)) AS {m}' for m in _SIX)}
+        FROM (SELECT {_GRAIN_A}, salesperson_id, {', '.join(f'SUM({m}) AS {m}' for m in _SIX)} FROM fact_sales
+              GROUP BY {_GRAIN_A}, salesperson_id))
+      UNPIVOT (total FOR measure IN ({', '.join(_SIX)}))) b USING (measure)
+"""
+
+_UNIQUE_ORDERS = f"""(SELECT * FROM clean_orders_all
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {_ORDER_SCORE} DESC,
+    ingestion_timestamp DESC NULLS LAST, source_file DESC NULLS LAST, last_editor DESC NULLS LAST,
+    {_ORDER_REST}) = 1)"""
+
+
+def _fanout(name: str, lookup: str) -> str:
+    return (f"SELECT '{name}' AS lookup, CAST((SELECT COUNT(*) FROM {_UNIQUE_ORDERS}) AS BIGINT) AS rows_before, "
+            f"CAST((SELECT COUNT(*) FROM {_UNIQUE_ORDERS} o LEFT JOIN {lookup} k ON o.customer_id = k.customer_id) "
+            f"AS BIGINT) AS rows_after, "
+            f"CAST((SELECT COUNT(*) FROM (SELECT customer_id FROM {lookup} WHERE customer_id IS NOT NULL "
+            f"GROUP BY customer_id HAVING COUNT(*) > 1)) AS BIGINT) AS duplicated_keys")
+
+
+ORDER_JOIN_FANOUT = "\nUNION ALL\n".join(
+    _fanout(n, t) for n, t in (("customers", "clean_customers"), ("segments", "clean_segments"),
+                               ("statuses", "clean_statuses")))
+
+_LINE_COLUMNS = ("line_id", "order_id", "product_id", "quantity", "unit_list_price", "unit_discount",
+                 "unit_sale_price", "unit_cost", "supplier_lot", "is_promotion", "line_note", "load_date",
+                 "ingestion_timestamp", "source_file")
+ORDER_LINES_NULL_PROFILE = f"""
+SELECT column_name, null_count,
+  COALESCE(ROUND(100.0 * null_count / NULLIF((SELECT COUNT(*) FROM clean_order_lines), 0), 4), 0) AS null_pct
+FROM (SELECT {', '.join(f'CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS {c}' for c in _LINE_COLUMNS)}
+      FROM clean_order_lines) UNPIVOT (null_count FOR column_name IN ({', '.join(_LINE_COLUMNS)}))
+"""
+
+_MISSING = """(SELECT o.channel_id, o.customer_id, CAST(year(o.order_date) AS VARCHAR) AS order_year
+  FROM clean_order_lines l JOIN integrate_orders_customers o ON l.order_id = o.order_id
+  WHERE l.product_id IS NULL)"""
+MISSING_PRODUCT_DISTRIBUTION = "\nUNION ALL\n".join(
+    f"SELECT '{d}' AS dimension, {d} AS value, CAST(COUNT(*) AS BIGINT) AS missing_lines, "
+    f"CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customers_affected FROM {_MISSING} GROUP BY {d}"
+    for d in ("channel_id", "customer_id", "order_year"))
+
+DEMAND_SUMMARY = """
+SELECT MIN(order_date) AS first_date, MAX(order_date) AS last_date,
+  CAST(COUNT(DISTINCT order_date) AS BIGINT) AS date_count, CAST(COUNT(DISTINCT product_id) AS BIGINT) AS product_count,
+  CAST(SUM(quantity_sold) AS BIGINT) AS total_quantity, CAST(SUM(net_sales_amount) AS DECIMAL(38,4)) AS total_net,
+  AVG(quantity_sold) AS mean_quantity, CAST(MAX(quantity_sold) AS BIGINT) AS max_quantity
+FROM daily_product_demand
+"""
+
 # Layer expressions and the layers each depends on, in build order.
 LAYERS = {
     "clean_order_lines": CLEAN_ORDER_LINES,
     "clean_orders": CLEAN_ORDERS,
+    "clean_orders_all": CLEAN_ORDERS_ALL,
     "clean_customers": CLEAN_CUSTOMERS,
     "clean_segments": CLEAN_SEGMENTS,
     "clean_statuses": CLEAN_STATUSES,
@@ -803,6 +927,16 @@ DEPENDS = {
     "order_customer_key_coverage": ["clean_orders", "clean_customers"],
     "check_fact_orphans": ["fact_sales"],
     "check_order_totals": ["fact_sales"],
+    "dim_calendar": ["clean_calendar"],
+    "dim_weather": ["clean_weather"],
+    "calendar_rules": ["clean_calendar"],
+    "reconcile_fact_rows": ["clean_order_lines", "fact_sales", "clean_orders", "integrate_orders_customers"],
+    "reconcile_fact_measures": ["clean_order_lines", "fact_sales", "sales_overview"],
+    "grain_change_impact": ["fact_sales"],
+    "order_join_fanout": ["clean_orders_all", "clean_customers", "clean_segments", "clean_statuses"],
+    "order_lines_null_profile": ["clean_order_lines"],
+    "missing_product_distribution": ["clean_order_lines", "integrate_orders_customers"],
+    "demand_summary": ["daily_product_demand"],
 }
 QUERIES = {
     "clean_order_lines": CLEAN_ORDER_LINES,
@@ -870,6 +1004,16 @@ QUERIES = {
     "order_customer_key_coverage": ORDER_CUSTOMER_KEY_COVERAGE,
     "check_fact_orphans": CHECK_FACT_ORPHANS,
     "check_order_totals": CHECK_ORDER_TOTALS,
+    "dim_calendar": DIM_CALENDAR,
+    "dim_weather": DIM_WEATHER,
+    "calendar_rules": CALENDAR_RULES,
+    "reconcile_fact_rows": RECONCILE_FACT_ROWS,
+    "reconcile_fact_measures": RECONCILE_FACT_MEASURES,
+    "grain_change_impact": GRAIN_CHANGE_IMPACT,
+    "order_join_fanout": ORDER_JOIN_FANOUT,
+    "order_lines_null_profile": ORDER_LINES_NULL_PROFILE,
+    "missing_product_distribution": MISSING_PRODUCT_DISTRIBUTION,
+    "demand_summary": DEMAND_SUMMARY,
 }
 
 
