@@ -11,3 +11,25 @@ def test_models_beat_best_baseline_within_ten_percent(spark, sf001):
     bound = 1.10 * min(baselines)
     assert all(m.mae < bound for m in models), {m.model: m.mae for m in models}
     assert sorted(r.rank for r in board.values()) == list(range(1, 8))
+
+
+def test_unseen_category_encodes_as_zeros(spark):
+    import datetime as dt
+
+    from wholesail.plans import forecast
+
+    cols = ["order_date", "product_id", "quantity_sold", "split", "category", "brand", "product_status",
+            *forecast.NUMERIC_FEATURES]
+    base = [1] * len(forecast.NUMERIC_FEATURES)
+    rows = [(dt.date(2024, 1, 1), "P1", 3, "train", "Pizzas", "B1", "Ativo", *base),
+            (dt.date(2024, 1, 2), "P2", 4, "train", "Peixe", "B1", "Ativo", *base),
+            (dt.date(2024, 1, 3), "P9", 5, "validation", "Gelados", "B7", "Inativo", *base)]
+    schema = ", ".join(f"{c} {t}" for c, t in zip(cols, ["date", "string", "int", "string", "string", "string",
+                                                          "string"] + ["int"] * len(base)))
+    encoded = {r.product_id: r.features.toArray() for r in forecast.encode_features(
+        spark.createDataFrame(rows, schema)).collect()}
+    width = len(forecast.NUMERIC_FEATURES)
+    assert len(encoded["P1"]) == len(encoded["P9"])
+    # Product, category, brand and status seen only in validation: every one-hot slot is zero.
+    assert encoded["P9"][width:].sum() == 0
+    assert encoded["P1"][width:].sum() == 4

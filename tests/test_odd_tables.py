@@ -45,3 +45,14 @@ def test_refresh_stops_at_first_failed_gate(spark, odd):
     with pytest.raises(Exception, match="silver customers: NULL"):
         run.run()
     assert [entry[2] for entry in run.log if entry[1] != "raw"] == []
+
+
+def test_refresh_publishes_every_layer(spark, sf0001):
+    from wholesail.plans.refresh import Refresh
+
+    report = {r.table_name: r for r in Refresh(spark, sf0001).run().collect()}
+    assert all(r.status in ("PASS", "READ") for r in report.values())
+    fact = spark.read.parquet(report["fact_sales"].path)
+    assert fact.count() == report["fact_sales"].rows > 0
+    overview = spark.read.parquet(report["sales_overview"].path)
+    assert overview.agg({"line_count": "sum"}).first()[0] == report["fact_sales"].rows

@@ -840,6 +840,28 @@ SELECT MIN(order_date) AS first_date, MAX(order_date) AS last_date,
 FROM daily_product_demand
 """
 
+MONTHLY_CHANNEL_MARGIN = """
+SELECT year, month, channel_name, CAST(SUM(gross_sales_amount) AS DECIMAL(38,4)) AS gross_sales,
+  CAST(SUM(net_sales_amount) AS DECIMAL(38,4)) AS net_sales, CAST(SUM(gross_margin_amount) AS DECIMAL(38,4)) AS margin,
+  CAST(SUM(gross_margin_amount) AS DOUBLE) / NULLIF(CAST(SUM(net_sales_amount) AS DOUBLE), 0) AS margin_pct
+FROM sales_overview GROUP BY year, month, channel_name
+"""
+
+DIM_CHANNEL = "SELECT channel_id, channel_name, channel_description FROM clean_channels"
+
+DIM_SUPPLIER = """
+SELECT supplier_id, supplier_name, country, supplier_status, legacy_code, synced_at, load_date, ingestion_timestamp,
+  source_file
+FROM clean_suppliers
+"""
+
+DEMAND_SPARSITY_OVERVIEW = """
+SELECT AVG(zero_ratio) AS mean_zero_ratio, MIN(zero_ratio) AS min_zero_ratio, MAX(zero_ratio) AS max_zero_ratio,
+  CAST(COUNT(*) FILTER (WHERE zero_ratio >= 0.5) AS BIGINT) AS products_zero_ge_50,
+  CAST(COUNT(*) FILTER (WHERE zero_ratio >= 0.7) AS BIGINT) AS products_zero_ge_70
+FROM demand_sparsity
+"""
+
 # Layer expressions and the layers each depends on, in build order.
 LAYERS = {
     "clean_order_lines": CLEAN_ORDER_LINES,
@@ -859,7 +881,9 @@ LAYERS = {
     "sales_overview": SALES_OVERVIEW,
     "daily_product_demand": DAILY_PRODUCT_DEMAND,
     "complete_demand_series": COMPLETE_DEMAND_SERIES,
+    "demand_sparsity": DEMAND_SPARSITY,
     "training_features": TRAINING_FEATURES,
+    "clean_suppliers": CLEAN_SUPPLIERS,
     "recovery_context": RECOVERY_CONTEXT,
     "recovery_pairs": RECOVERY_PAIRS,
     "score_product_candidates": SCORE_PRODUCT_CANDIDATES,
@@ -937,6 +961,10 @@ DEPENDS = {
     "order_lines_null_profile": ["clean_order_lines"],
     "missing_product_distribution": ["clean_order_lines", "integrate_orders_customers"],
     "demand_summary": ["daily_product_demand"],
+    "monthly_channel_margin": ["sales_overview"],
+    "dim_channel": ["clean_channels"],
+    "dim_supplier": ["clean_suppliers"],
+    "demand_sparsity_overview": ["demand_sparsity"],
 }
 QUERIES = {
     "clean_order_lines": CLEAN_ORDER_LINES,
@@ -1014,6 +1042,10 @@ QUERIES = {
     "order_lines_null_profile": ORDER_LINES_NULL_PROFILE,
     "missing_product_distribution": MISSING_PRODUCT_DISTRIBUTION,
     "demand_summary": DEMAND_SUMMARY,
+    "monthly_channel_margin": MONTHLY_CHANNEL_MARGIN,
+    "dim_channel": DIM_CHANNEL,
+    "dim_supplier": DIM_SUPPLIER,
+    "demand_sparsity_overview": DEMAND_SPARSITY_OVERVIEW,
 }
 
 
