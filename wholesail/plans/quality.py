@@ -183,10 +183,12 @@ def _check(check: str, status: Column | str, observed: Column, details: Column |
 
 
 def audit_table(spec: TableAudit) -> DataFrame | None:
-    """Readiness, columns, NULLs and rules from one fused aggregate, plus the grain.
+    """Readiness, columns, NULLs, rules and grain from one fused aggregate.
 
-    The aggregate's single row is turned into one row per check with one
-    ``explode``, so a table costs two small plans however many checks it has.
+    The grain check counts surplus rows as rows with a full key minus distinct
+    keys, inside the same aggregate. The aggregate's single row is turned into
+    one row per check with one ``explode``, so a table costs one small plan
+    however many checks it has.
     """
     if spec.df is None:
         return None
@@ -197,6 +199,13 @@ def audit_table(spec: TableAudit) -> DataFrame | None:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(present_nn)]
     aggs += [F.count_if(F.coalesce(p, F.lit(False))).alias(f"_rule_{i}") for i, p in enumerate(spec.rules.values())]
+    keyed = bool(spec.key) and all(k in df.columns for k in spec.key)
+    if keyed:
+        # Surplus rows = rows with a full key minus distinct keys, in the same aggregate.
+        full_key = F.lit(True)
+        for k in spec.key:
+            full_key = full_key & F.col(k).isNotNull()
+        aggs += [F.count_if(full_key).alias("_keyed"), F.count_distinct(*[F.col(k) for k in spec.key]).alias("_keys")]
     stats = df.agg(*aggs)
     checks = [
         _check("table_ready", F.when(F.col("_rows") > 0, PASS).otherwise(FAIL), F.col("_rows"),
@@ -213,15 +222,13 @@ def audit_table(spec: TableAudit) -> DataFrame | None:
     for i, name in enumerate(spec.rules):
         n = F.col(f"_rule_{i}")
         checks.append(_check(f"rule:{name}", F.when(n == 0, PASS).otherwise(spec.rule_severity), n, "violating rows"))
-    rows = stats.select(F.explode(F.array(*checks)).alias("c")).select(
+    if keyed:
+        surplus = F.col("_keyed") - F.col("_keys")
+        checks.append(_check("grain:" + ",".join(spec.key), F.when(surplus == 0, PASS).otherwise(spec.key_severity),
+                             surplus, F.concat(F.lit("distinct_keys="), F.col("_keys").cast("string"))))
+    return stats.select(F.explode(F.array(*checks)).alias("c")).select(
         F.lit(spec.layer).alias("layer"), F.lit(spec.name).alias("table_name"), "c.check_name", "c.status",
         "c.observed", "c.details")
-    if spec.key and all(k in df.columns for k in spec.key):
-        g = check_grain(df, spec.key, spec.key_severity)
-        rows = rows.unionByName(g.select(*_row(
-            spec.layer, spec.name, "grain:" + ",".join(spec.key), F.col("status"), F.col("surplus_rows"),
-            F.concat(F.lit("duplicate_groups="), F.col("duplicate_groups").cast("string")))))
-    return rows
 
 
 def audit_report(tables: Sequence[TableAudit], extra: Sequence[DataFrame] = ()) -> DataFrame:
