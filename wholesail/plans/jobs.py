@@ -10,9 +10,18 @@ from __future__ import annotations
 import weakref
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wholesail.plans import analytics, dashboard, gold, silver
+from wholesail.operators.relational import active_on_date
+from wholesail.plans import analytics, dashboard, forecast, gold, profile, quality, recovery, rules, silver
+from wholesail.plans.audit import full_audit
 from wholesail.plans.chain import SalesChain
+from wholesail.plans.quality import check_rules
+from wholesail.plans.refresh import nightly_sales_refresh as run_refresh
+from wholesail.session import ensure_checkpoint_dir
+from wholesail.sources.landing import route_landing_files as route
+from wholesail.sources.sinks import table_detail as detail
+from wholesail.sources.tables import RAW_FEEDS, RawTables
 
 # Built (not computed) chains per session and folder. A chain holds lazy plans
 # only, so reusing it saves re-analysing the same plans for every query while
@@ -145,8 +154,8 @@ def sales_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 def calendar_from_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """A calendar generated for the days between the first and last order date."""
     orders = _chain(spark, base_dir).orders
-    bounds = orders.agg(gold.F.min("order_date").alias("lo"), gold.F.max("order_date").alias("hi"))
-    days = bounds.select(gold.F.explode(gold.F.sequence("lo", "hi")).alias("calendar_date"))
+    bounds = orders.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
+    days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("calendar_date"))
     return days.select("calendar_date", *gold.calendar_attributes())
 
 
@@ -239,113 +248,91 @@ def salesperson_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # quality
 def _rule_counts(df: DataFrame, rules) -> DataFrame:
-    from wholesail.plans.quality import check_rules
     return check_rules(df, rules)
 
 
 def product_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violations per product rule, counted on the products before their gate."""
-    from wholesail.plans import rules
     return _rule_counts(_chain(spark, base_dir, enforce=False).products, rules.product_rules())
 
 
 def salesperson_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import rules
     return _rule_counts(_chain(spark, base_dir, enforce=False).salespersons, rules.salesperson_rules())
 
 
 def supplier_rules(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
     """Supplier rules with the run's clock (``now``; the session's current time when omitted)."""
-    from pyspark.sql import functions as F
-
-    from wholesail.plans import rules
     clock = F.current_timestamp() if now is None else now
     return _rule_counts(_report_chain(spark, base_dir).suppliers, rules.supplier_rules(clock))
 
 
 def calendar_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import rules
     return _rule_counts(_report_chain(spark, base_dir).calendar, rules.calendar_rules())
 
 
 def location_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import rules
     return _rule_counts(_report_chain(spark, base_dir).locations, rules.location_rules())
 
 
 def weather_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import rules
     return _rule_counts(_chain(spark, base_dir, enforce=False).weather, rules.weather_rules())
 
 
 def web_event_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import rules
     return _rule_counts(_chain(spark, base_dir, enforce=False).web_events, rules.web_event_rules())
 
 
 def reconcile_fact_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import quality
     ch = _report_chain(spark, base_dir)
     return quality.reconcile_row_counts(ch.order_lines, ch.fact, ch.orders, ch.orders_customers)
 
 
 def check_fact_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import quality
     return quality.check_fact_orphans(_report_chain(spark, base_dir).fact)
 
 
 def reconcile_fact_measures(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import quality
     ch = _report_chain(spark, base_dir)
     return quality.reconcile_fact_measures(ch.order_lines, ch.fact, ch.overview)
 
 
 def check_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import quality
     return quality.check_order_totals(_report_chain(spark, base_dir).fact)
 
 
 def data_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans.audit import full_audit
     report = _report_chain(spark, base_dir)
     return full_audit(spark, base_dir, chain=report, unguarded=report)
 
 
 def audit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import quality
     return quality.audit_summary(data_quality_audit(spark, base_dir))
 
 
 # profiling
 def order_key_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import profile
     return profile.key_profile(_report_chain(spark, base_dir).orders, "order_id")
 
 
 def duplicate_order_groups(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import profile
     return profile.duplicate_key_groups(_report_chain(spark, base_dir).orders, "order_id")
 
 
 def order_lines_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import profile
     return profile.null_profile(_report_chain(spark, base_dir).order_lines)
 
 
 def order_customer_key_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import profile
     ch = _report_chain(spark, base_dir)
     return profile.key_coverage(ch.orders, ch.customers, "customer_id")
 
 
 def customers_without_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import profile
     ch = _report_chain(spark, base_dir)
     return profile.customers_without_orders(ch.customers, ch.orders)
 
 
 def order_join_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import profile
     ch = _report_chain(spark, base_dir)
     base = silver.unique_orders(ch.orders_standardized)
     return profile.join_fanout(base, {"customers": ch.customers, "segments": ch.segments,
@@ -353,41 +340,34 @@ def order_join_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weather_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import profile
     return profile.weather_profile(_report_chain(spark, base_dir).weather)
 
 
 def grain_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import profile
     return profile.grain_change_impact(_report_chain(spark, base_dir).fact,
                                        ["order_date", "customer_id", "product_id", "channel_id"], "salesperson_id")
 
 
 def missing_product_impact(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import profile
     return profile.missing_key_impact(_report_chain(spark, base_dir).order_lines)
 
 
 def missing_product_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import profile
     ch = _report_chain(spark, base_dir)
     return profile.missing_key_distribution(ch.order_lines, ch.orders_customers)
 
 
 # missing-key recovery
 def score_product_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import recovery
     ch = _report_chain(spark, base_dir)
     return recovery.score_candidates(ch.order_lines, ch.orders_customers, ch.products)
 
 
 def recover_missing_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import recovery
     return recovery.recover_keys(score_product_candidates(spark, base_dir))
 
 
 def recovery_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import recovery
     ch = _report_chain(spark, base_dir)
     recovered = recovery.recover_keys(recovery.score_candidates(ch.order_lines, ch.orders_customers, ch.products))
     return recovery.recovery_summary(recovered, ch.order_lines)
@@ -395,7 +375,6 @@ def recovery_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # demand forecasting
 def daily_product_demand(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import forecast
     return forecast.daily_product_demand(_chain(spark, base_dir).overview)
 
 
@@ -406,58 +385,48 @@ def _demand_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     times (date bounds, the zero-filled grid, sparsity, features), so it is
     materialised once instead of replaying the chain from the raw feeds.
     """
-    from wholesail.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     return daily_product_demand(spark, base_dir).checkpoint(eager=True)
 
 
 def demand_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import forecast
     return forecast.demand_summary(daily_product_demand(spark, base_dir))
 
 
 def product_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import forecast
     return forecast.product_coverage(_demand_panel(spark, base_dir))
 
 
 def global_daily_demand(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import forecast
     return forecast.global_daily_demand(daily_product_demand(spark, base_dir))
 
 
 def demand_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import forecast
     return forecast.demand_seasonality(daily_product_demand(spark, base_dir))
 
 
 def complete_demand_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import forecast
     return forecast.complete_series(_demand_panel(spark, base_dir))
 
 
 def demand_sparsity(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import forecast
     return forecast.demand_sparsity(complete_demand_series(spark, base_dir))
 
 
 def _features(spark: SparkSession, base_dir: str, demand: DataFrame | None = None) -> DataFrame:
     """Training features, written to the checkpoint folder: the split reads
     their latest date and every model reads them again."""
-    from wholesail.plans import forecast
     demand = _demand_panel(spark, base_dir) if demand is None else demand
     return forecast.training_features(forecast.complete_series(demand)).checkpoint(eager=True)
 
 
 def training_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import forecast
     return forecast.training_features(complete_demand_series(spark, base_dir))
 
 
 def _split_with_features(spark: SparkSession, base_dir: str, demand: DataFrame | None = None) -> DataFrame:
     """Features with their split; the features are checkpointed, so model fitting
     and the split's date bound do not replay the whole chain."""
-    from wholesail.plans import forecast
     return forecast.temporal_split(_features(spark, base_dir, demand))
 
 
@@ -466,13 +435,11 @@ def temporal_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def baseline_forecast_errors(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import forecast
     return forecast.baseline_forecast_errors(_split_with_features(spark, base_dir))
 
 
 def _encoded(spark: SparkSession, base_dir: str, split: DataFrame | None = None,
              demand: DataFrame | None = None) -> DataFrame:
-    from wholesail.plans import forecast
     demand = _demand_panel(spark, base_dir) if demand is None else demand
     split = _split_with_features(spark, base_dir, demand) if split is None else split
     rows = forecast.with_product_attributes(split, demand)
@@ -484,19 +451,14 @@ def encode_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import forecast
     return forecast.forecast_random_forest(_encoded(spark, base_dir))
 
 
 def forecast_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans import forecast
     return forecast.forecast_boosted_trees(_encoded(spark, base_dir))
 
 
 def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from wholesail.plans import forecast
     demand = _demand_panel(spark, base_dir)
     split = _split_with_features(spark, base_dir, demand)
     encoded = _encoded(spark, base_dir, split, demand)
@@ -507,15 +469,13 @@ def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def salesperson_active_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Salespersons employed on each day of the calendar feed."""
-    from wholesail.operators.relational import active_on_date
     ch = _chain(spark, base_dir)
     return active_on_date(ch.calendar, ch.salespersons, "calendar_date", "salesperson_id", "hired_on", "left_on")
 
 
 # orchestration and landing
 def nightly_sales_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    from wholesail.plans.refresh import nightly_sales_refresh as run
-    return run(spark, base_dir)
+    return run_refresh(spark, base_dir)
 
 
 # Domain folder of each feed in the landing zone.
@@ -530,10 +490,6 @@ FEED_DOMAINS = {
 def route_landing_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route every file the raw feeds were landed from: its name, arrival time,
     accepted dataset and target path, or the rejected path and reason."""
-    from pyspark.sql import functions as F
-
-    from wholesail.sources.landing import route_landing_files as route
-    from wholesail.sources.tables import RawTables
     raw = RawTables(spark, base_dir)
     files = None
     for name in FEED_DOMAINS:
@@ -552,15 +508,11 @@ def monthly_channel_margin(spark: SparkSession, base_dir: str) -> DataFrame:
 def demand_sparsity_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overall sparsity of the panel: mean, min and max zero ratio and products at
     ≥ 0.5 and ≥ 0.7 zero days."""
-    from wholesail.plans import forecast
     return forecast.sparsity_overview(demand_sparsity(spark, base_dir))
 
 
 def training_feature_null_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """NULL count and share per feature column before rows without lag 365 are dropped."""
-    from pyspark.sql import functions as F
-
-    from wholesail.plans import forecast
     series = complete_demand_series(spark, base_dir)
     sparse = forecast.demand_sparsity(series).where(F.col("active_ratio") >= forecast.MIN_ACTIVE_RATIO)
     dense = series.select("order_date", "product_id", "quantity_sold").join(
@@ -572,10 +524,6 @@ def training_feature_null_rates(spark: SparkSession, base_dir: str) -> DataFrame
 
 def table_detail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Format, file count and bytes of each raw feed table."""
-    from pyspark.sql import functions as F
-
-    from wholesail.sources.sinks import table_detail as detail
-    from wholesail.sources.tables import RAW_FEEDS, RawTables
     raw = RawTables(spark, base_dir)
     out = None
     for name in RAW_FEEDS:
