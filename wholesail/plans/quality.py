@@ -231,6 +231,16 @@ def audit_table(spec: TableAudit) -> DataFrame | None:
         "c.observed", "c.details")
 
 
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """Union by name in a balanced tree: each step analyses two halves instead of
+    an ever longer chain, and Catalyst flattens the nested unions again."""
+    parts = list(parts)
+    while len(parts) > 1:
+        parts = [parts[i].unionByName(parts[i + 1]) if i + 1 < len(parts) else parts[i]
+                 for i in range(0, len(parts), 2)]
+    return parts[0]
+
+
 def audit_report(tables: Sequence[TableAudit], extra: Sequence[DataFrame] = ()) -> DataFrame:
     """All checks of all tables as rows of (layer, table_name, check_name, status,
     observed, details); a table given as None is reported missing and skipped."""
@@ -241,10 +251,7 @@ def audit_report(tables: Sequence[TableAudit], extra: Sequence[DataFrame] = ())
             continue
         parts.append(part)
     parts.extend(extra)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def reconciliation_rows(layer: str, table: str, reconciled: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -50,10 +49,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
     return path
-
-
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, uniquely named folder under the shared checkpoint folder."""
-    import uuid
-    base = checkpoint_dir(spark)
-    return os.path.join(base, "wholesail", f"{name}-{uuid.uuid4().hex[:12]}")
