@@ -174,21 +174,27 @@ def _row(layer: str, table: str, check: str, status: Column | str, observed: Col
     ]
 
 
-def _check(check: str, status: Column | str, observed: Column, details: Column | str) -> Column:
-    return F.struct(
-        F.lit(check).alias("check_name"),
-        (status if isinstance(status, Column) else F.lit(status)).alias("status"),
-        observed.cast("bigint").alias("observed"),
-        (details if isinstance(details, Column) else F.lit(details)).alias("details"))
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _check(check: str, status: str, observed: str, details: str) -> str:
+    """One check row as a SQL struct over the stats row's columns."""
+    return (f"named_struct('check_name', {_lit(check)}, 'status', {status}, "
+            f"'observed', CAST({observed} AS BIGINT), 'details', {details})")
+
+
+def _status(count: str, severity: str) -> str:
+    return f"CASE WHEN {count} = 0 THEN '{PASS}' ELSE '{severity}' END"
 
 
 def audit_table(spec: TableAudit) -> DataFrame | None:
     """Readiness, columns, NULLs, rules and grain from one fused aggregate.
 
     The grain check counts surplus rows as rows with a full key minus distinct
-    keys, inside the same aggregate. The aggregate's single row is turned into
-    one row per check with one ``explode``, so a table costs one small plan
-    however many checks it has.
+    keys, inside the same aggregate. The aggregate's single row becomes one row
+    per check through a single SQL ``explode`` expression, so a table costs one
+    small plan however many checks it has.
     """
     if spec.df is None:
         return None
@@ -208,27 +214,27 @@ def audit_table(spec: TableAudit) -> DataFrame | None:
         aggs += [F.count_if(full_key).alias("_keyed"), F.count_distinct(*[F.col(k) for k in spec.key]).alias("_keys")]
     stats = df.agg(*aggs)
     checks = [
-        _check("table_ready", F.when(F.col("_rows") > 0, PASS).otherwise(FAIL), F.col("_rows"),
-               F.concat(F.lit("rows="), F.col("_rows").cast("string"))),
-        _check("required_columns", PASS if not missing else FAIL, F.lit(len(missing)), "missing=" + ",".join(missing)),
+        _check("table_ready", f"CASE WHEN _rows > 0 THEN '{PASS}' ELSE '{FAIL}' END", "_rows",
+               "concat('rows=', CAST(_rows AS STRING))"),
+        _check("required_columns", _lit(PASS if not missing else FAIL), str(len(missing)),
+               _lit("missing=" + ",".join(missing))),
     ]
     for c in checked_nn:
         severity = FAIL if c in spec.not_null else WARN
         if c in present_nn:
-            n = F.col(f"_null_{present_nn.index(c)}")
-            checks.append(_check(f"not_null:{c}", F.when(n == 0, PASS).otherwise(severity), n, "null rows"))
+            n = f"_null_{present_nn.index(c)}"
+            checks.append(_check(f"not_null:{c}", _status(n, severity), n, _lit("null rows")))
         else:
-            checks.append(_check(f"not_null:{c}", FAIL, F.lit(-1), "column missing"))
+            checks.append(_check(f"not_null:{c}", _lit(FAIL), "-1", _lit("column missing")))
     for i, name in enumerate(spec.rules):
-        n = F.col(f"_rule_{i}")
-        checks.append(_check(f"rule:{name}", F.when(n == 0, PASS).otherwise(spec.rule_severity), n, "violating rows"))
+        n = f"_rule_{i}"
+        checks.append(_check(f"rule:{name}", _status(n, spec.rule_severity), n, _lit("violating rows")))
     if keyed:
-        surplus = F.col("_keyed") - F.col("_keys")
-        checks.append(_check("grain:" + ",".join(spec.key), F.when(surplus == 0, PASS).otherwise(spec.key_severity),
-                             surplus, F.concat(F.lit("distinct_keys="), F.col("_keys").cast("string"))))
-    return stats.select(F.explode(F.array(*checks)).alias("c")).select(
-        F.lit(spec.layer).alias("layer"), F.lit(spec.name).alias("table_name"), "c.check_name", "c.status",
-        "c.observed", "c.details")
+        checks.append(_check("grain:" + ",".join(spec.key), _status("(_keyed - _keys)", spec.key_severity),
+                             "(_keyed - _keys)", "concat('distinct_keys=', CAST(_keys AS STRING))"))
+    rows = stats.selectExpr(f"explode(array({', '.join(checks)})) AS c")
+    return rows.selectExpr(f"{_lit(spec.layer)} AS layer", f"{_lit(spec.name)} AS table_name", "c.check_name",
+                           "c.status", "c.observed", "c.details")
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
