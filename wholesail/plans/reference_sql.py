@@ -862,6 +862,40 @@ SELECT AVG(zero_ratio) AS mean_zero_ratio, MIN(zero_ratio) AS min_zero_ratio, MA
 FROM demand_sparsity
 """
 
+# Domain folder of each feed, as the landing zone lays them out.
+_FEED_DOMAINS = {
+    "crm_customers": "crm", "crm_segments": "crm", "crm_statuses": "crm",
+    "erp_orders": "erp", "erp_order_lines": "erp", "erp_products": "erp", "erp_salespersons": "erp",
+    "erp_suppliers": "erp", "ref_channels": "reference", "ref_calendar": "reference",
+    "weather_daily": "weather_api", "web_event_logs": "web",
+}
+_LANDED = " UNION ALL ".join(
+    f"SELECT DISTINCT source_file, CAST(ingestion_timestamp AS TIMESTAMP) AS arrived_at FROM {t}" for t in _FEED_DOMAINS)
+_DOMAIN_CASE = "CASE dataset " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in _FEED_DOMAINS.items()) + " END"
+ROUTE_LANDING_FILES = f"""
+SELECT file_name, arrived_at, source_file, CASE WHEN accepted THEN dataset END AS dataset, accepted,
+  CASE WHEN accepted
+       THEN domain || '/' || dataset || '/load_date=' || strftime(arrived_at, '%Y-%m-%d') || '/' || dataset || '_'
+            || strftime(arrived_at, '%Y%m%dT%H%M%S') || 'Z.csv'
+       ELSE '_rejected/load_date=' || strftime(arrived_at, '%Y-%m-%d') || '/' || base || '_'
+            || strftime(arrived_at, '%Y%m%dT%H%M%S') || 'Z.csv' END AS target_path,
+  CASE WHEN accepted THEN NULL WHEN NOT file_name LIKE '%.csv' THEN 'not a CSV file'
+       ELSE 'file name not supported' END AS reason
+FROM (SELECT *, file_name LIKE '%.csv' AND domain IS NOT NULL AS accepted
+      FROM (SELECT *, {_DOMAIN_CASE} AS domain
+            FROM (SELECT *, regexp_replace(base, '_[0-9]{{8}}T[0-9]{{6}}Z(_s[0-9]+)?$', '') AS dataset
+                  FROM (SELECT *, regexp_replace(file_name, '[.]csv$', '') AS base
+                        FROM (SELECT string_split(source_file, '/')[-1] AS file_name, arrived_at, source_file
+                              FROM ({_LANDED}))))))
+"""
+
+SUPPLIER_RULES = """
+SELECT * FROM (SELECT
+  CAST(COUNT(*) FILTER (WHERE supplier_status NOT IN ('Ativo', 'Inativo')) AS BIGINT) AS status_domain,
+  CAST(COUNT(*) FILTER (WHERE synced_at > CAST(now() AS TIMESTAMP)) AS BIGINT) AS sync_not_future
+FROM clean_suppliers) UNPIVOT (violations FOR rule_name IN (status_domain, sync_not_future))
+"""
+
 # Layer expressions and the layers each depends on, in build order.
 LAYERS = {
     "clean_order_lines": CLEAN_ORDER_LINES,
@@ -965,6 +999,7 @@ DEPENDS = {
     "dim_channel": ["clean_channels"],
     "dim_supplier": ["clean_suppliers"],
     "demand_sparsity_overview": ["demand_sparsity"],
+    "supplier_rules": ["clean_suppliers"],
 }
 QUERIES = {
     "clean_order_lines": CLEAN_ORDER_LINES,
@@ -1046,6 +1081,8 @@ QUERIES = {
     "dim_channel": DIM_CHANNEL,
     "dim_supplier": DIM_SUPPLIER,
     "demand_sparsity_overview": DEMAND_SPARSITY_OVERVIEW,
+    "route_landing_files": ROUTE_LANDING_FILES,
+    "supplier_rules": SUPPLIER_RULES,
 }
 
 
