@@ -21,7 +21,7 @@ from wholesail.plans.refresh import nightly_sales_refresh as run_refresh
 from wholesail.session import ensure_checkpoint_dir
 from wholesail.sources.landing import route_landing_files as route
 from wholesail.sources.sinks import table_detail as detail
-from wholesail.sources.tables import RAW_FEEDS, RawTables
+from wholesail.sources.tables import FEED_DOMAINS, RAW_FEEDS, RawTables
 
 # Built (not computed) chains per session and folder. A chain holds lazy plans
 # only, so reusing it saves re-analysing the same plans for every query while
@@ -478,15 +478,6 @@ def nightly_sales_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_refresh(spark, base_dir)
 
 
-# Domain folder of each feed in the landing zone.
-FEED_DOMAINS = {
-    "crm_customers": "crm", "crm_segments": "crm", "crm_statuses": "crm",
-    "erp_orders": "erp", "erp_order_lines": "erp", "erp_products": "erp", "erp_salespersons": "erp",
-    "erp_suppliers": "erp", "ref_channels": "reference", "ref_calendar": "reference",
-    "weather_daily": "weather_api", "web_event_logs": "web",
-}
-
-
 def route_landing_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route every file the raw feeds were landed from: its name, arrival time,
     accepted dataset and target path, or the rejected path and reason."""

@@ -9,6 +9,9 @@ patterns.
 
 from __future__ import annotations
 
+from wholesail.plans.silver import DISTRICT_REGIONS
+from wholesail.sources.tables import FEED_DOMAINS
+
 # Date formats as (strptime format, full-match pattern), in the order tried.
 _ISO = ("%Y-%m-%d", r"\d{4}-\d{2}-\d{2}")
 _SLASH_YMD = ("%Y/%m/%d", r"\d{4}/\d{2}/\d{2}")
@@ -862,16 +865,9 @@ SELECT AVG(zero_ratio) AS mean_zero_ratio, MIN(zero_ratio) AS min_zero_ratio, MA
 FROM demand_sparsity
 """
 
-# Domain folder of each feed, as the landing zone lays them out.
-_FEED_DOMAINS = {
-    "crm_customers": "crm", "crm_segments": "crm", "crm_statuses": "crm",
-    "erp_orders": "erp", "erp_order_lines": "erp", "erp_products": "erp", "erp_salespersons": "erp",
-    "erp_suppliers": "erp", "ref_channels": "reference", "ref_calendar": "reference",
-    "weather_daily": "weather_api", "web_event_logs": "web",
-}
 _LANDED = " UNION ALL ".join(
-    f"SELECT DISTINCT source_file, CAST(ingestion_timestamp AS TIMESTAMP) AS arrived_at FROM {t}" for t in _FEED_DOMAINS)
-_DOMAIN_CASE = "CASE dataset " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in _FEED_DOMAINS.items()) + " END"
+    f"SELECT DISTINCT source_file, CAST(ingestion_timestamp AS TIMESTAMP) AS arrived_at FROM {t}" for t in FEED_DOMAINS)
+_DOMAIN_CASE = "CASE dataset " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in FEED_DOMAINS.items()) + " END"
 ROUTE_LANDING_FILES = f"""
 SELECT file_name, arrived_at, source_file, CASE WHEN accepted THEN dataset END AS dataset, accepted,
   CASE WHEN accepted
@@ -896,6 +892,32 @@ SELECT * FROM (SELECT
 FROM clean_suppliers) UNPIVOT (violations FOR rule_name IN (status_domain, sync_not_future))
 """
 
+_REGION_CASE = "CASE district " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in DISTRICT_REGIONS.items()) + " END"
+CLEAN_LOCATIONS = f"""
+SELECT district || '|' || city AS location_id, city, district, COALESCE({_REGION_CASE}, district) AS region,
+  CAST(NULL AS DATE) AS load_date, CAST(NULL AS TIMESTAMP) AS ingestion_timestamp,
+  CAST(NULL AS VARCHAR) AS source_file
+FROM (SELECT DISTINCT {clean('city')} AS city, {clean('district')} AS district FROM crm_customers)
+WHERE city IS NOT NULL AND district IS NOT NULL
+"""
+
+LOCATION_RULES = """
+SELECT 'region_domain' AS rule_name,
+  CAST(COUNT(*) FILTER (WHERE region NOT IN ('Norte', 'Centro', 'Lisboa', 'Alentejo', 'Algarve', 'Açores',
+                                             'Madeira')) AS BIGINT) AS violations
+FROM clean_locations
+"""
+
+_DAYS_PT = "['Segunda-feira', 'Terça-feira', 'Quarta-feira', 'Quinta-feira', 'Sexta-feira', 'Sábado', 'Domingo']"
+CALENDAR_FROM_HISTORY = f"""
+SELECT d AS calendar_date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+  CAST(day(d) AS INTEGER) AS day, CAST(quarter(d) AS INTEGER) AS quarter, {_MONTHS_PT}[month(d)] AS month_name,
+  CAST(isodow(d) AS INTEGER) AS day_of_week, {_DAYS_PT}[isodow(d)] AS day_name, isodow(d) >= 6 AS is_weekend,
+  day(d) <= 5 AS is_month_start, day(d) >= 25 AS is_month_end
+FROM (SELECT CAST(unnest(generate_series(MIN(order_date), MAX(order_date), INTERVAL 1 DAY)) AS DATE) AS d
+      FROM clean_orders)
+"""
+
 # Layer expressions and the layers each depends on, in build order.
 LAYERS = {
     "clean_order_lines": CLEAN_ORDER_LINES,
@@ -918,6 +940,7 @@ LAYERS = {
     "demand_sparsity": DEMAND_SPARSITY,
     "training_features": TRAINING_FEATURES,
     "clean_suppliers": CLEAN_SUPPLIERS,
+    "clean_locations": CLEAN_LOCATIONS,
     "recovery_context": RECOVERY_CONTEXT,
     "recovery_pairs": RECOVERY_PAIRS,
     "score_product_candidates": SCORE_PRODUCT_CANDIDATES,
@@ -1000,6 +1023,8 @@ DEPENDS = {
     "dim_supplier": ["clean_suppliers"],
     "demand_sparsity_overview": ["demand_sparsity"],
     "supplier_rules": ["clean_suppliers"],
+    "location_rules": ["clean_locations"],
+    "calendar_from_history": ["clean_orders"],
 }
 QUERIES = {
     "clean_order_lines": CLEAN_ORDER_LINES,
@@ -1083,6 +1108,9 @@ QUERIES = {
     "demand_sparsity_overview": DEMAND_SPARSITY_OVERVIEW,
     "route_landing_files": ROUTE_LANDING_FILES,
     "supplier_rules": SUPPLIER_RULES,
+    "clean_locations": CLEAN_LOCATIONS,
+    "location_rules": LOCATION_RULES,
+    "calendar_from_history": CALENDAR_FROM_HISTORY,
 }
 
 
