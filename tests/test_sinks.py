@@ -13,7 +13,7 @@ def _check_positive(df):
         raise GateError("non-positive v")
 
 
-def test_replace_checks_then_registers(spark):
+def test_replace_validates_then_registers(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="sink-"), "t")
     good = spark.createDataFrame([(i, i % 3) for i in range(1, 50)], "v int, k int")
     path = replace_table(spark, good, target, cluster_by=["k", "v"], check=_check_positive, name="sinktest.t")
