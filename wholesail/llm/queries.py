@@ -13,6 +13,7 @@ from wholesail.llm.nearest import nearest_neighbours
 from wholesail.llm.packing import pack_documents
 from wholesail.llm.secrets import KINDS, count_spans, with_secret_spans, written_spans
 from wholesail.llm.simhash import near_duplicates
+from wholesail.llm.suffix_dedup import remove_repeats
 from wholesail.llm.token_files import read_token_files, write_token_files
 from wholesail.llm.tokens import read_definition, tokenizer_path
 from wholesail.llm.toxicity import learn_lexicon, score_toxicity
@@ -87,3 +88,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     counts = [count_spans(spans, kind).alias(f"n_{kind}") for kind in KINDS[:3]]
     return with_secret_spans(table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", *counts, F.sha2(written_spans(known), 256).alias("base_sha256"), written_spans(spans).alias("spans"))
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere."""
+    return remove_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
