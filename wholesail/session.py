@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC session time, adaptive execution with skew
 # splitting and partition coalescing, Arrow for pandas exchange.
@@ -32,20 +33,27 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "whole
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; required on a cluster."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    return path
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Keep a configured checkpoint folder; set a fresh local one only when none is set
+    """The shared folder named by ``spark.checkpoint.dir``, which every executor must be
+    able to reach. A fresh local folder is set only when none is configured
     (single-machine runs and tests)."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = tempfile.mkdtemp(prefix="wholesail-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wholesail-ckpt-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder that doesn't exist yet, under the shared checkpoint folder. What
+    a job writes there stays until the checkpoint folder is cleaned."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder and read it back: cuts the lineage, so that
+    a lost executor costs no more than its own tasks, and later steps scan only the
+    columns they need."""
+    path = new_folder(df.sparkSession, "written")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
