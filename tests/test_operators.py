@@ -135,7 +135,7 @@ def test_repeated_customer_in_lookup_fails_integration(spark):
     segments = spark.createDataFrame([("C1", "S", "Alto", "A")], "customer_id string, segment string, "
                                      "value_potential string, commercial_cluster string")
     statuses = spark.createDataFrame([("C1", "Ativo")], "customer_id string, customer_status string")
-    with pytest.raises(Exception, match="customers lookup"):
+    with pytest.raises(Exception, match="repeated customer_id in customers"):
         silver.integrate_orders_customers(orders, customers, segments, statuses).collect()
 
 

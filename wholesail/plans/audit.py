@@ -22,6 +22,7 @@ from wholesail.plans.chain import SalesChain
 from wholesail.plans.quality import FAIL, WARN, TableAudit
 from wholesail.sources.tables import RAW_FEEDS
 
+MAY_BE_NULL = ("registered_on",)
 # Silver tables whose repeated key fails the audit; others only warn.
 FAILING_GRAIN = {"order_lines", "locations", "channels", "weather", "web_events"}
 RAW_REQUIRED = ("ingestion_timestamp", "source_file")
@@ -63,9 +64,9 @@ def silver_audits(ch: SalesChain, now=None, unguarded: SalesChain | None = None)
         contract = C.CONTRACTS[name]
         out.append(TableAudit(
             "silver", name, df, required_columns=contract.column_names,
-            # Columns a job requires fail when NULL; columns only the audit
-            # watches (such as an unparseable registration date) warn.
-            not_null=contract.required, warn_not_null=contract.audit_required, key=contract.key,
+            # Only a registration date may be NULL: the feed holds padded dates, which don't parse.
+            not_null=tuple(dict.fromkeys((*contract.required, *(c for c in contract.audit_required if c not in MAY_BE_NULL)))),
+            warn_not_null=tuple(c for c in contract.audit_required if c in MAY_BE_NULL), key=contract.key,
             key_severity=FAIL if name in FAILING_GRAIN else WARN,
             rules=table_rules.get(name, {}),
             # A location region outside the known list is reported, not fatal.
@@ -85,8 +86,8 @@ def gold_audits(ch: SalesChain) -> list[TableAudit]:
         "dim_weather": (ch.dim_weather, ("weather_date", "city")),
     }
     out = [TableAudit("gold", name, df, not_null=key, key=key) for name, (df, key) in dims.items()]
-    out.append(TableAudit("gold", "fact_sales", ch.fact, not_null=("line_id", "order_id", "product_id"),
-                          key=("line_id",)))
+    out.append(TableAudit("gold", "fact_sales", ch.fact, key=("line_id",),
+                          not_null=("line_id", "order_id", "product_id", "customer_id", "channel_id", "order_date")))
     out.append(TableAudit("gold", "sales_overview", ch.overview, not_null=gold.OVERVIEW_KEYS,
                           key=gold.OVERVIEW_KEYS))
     for name in ("mart_customer_sales", "mart_sales_performance", "mart_customer_product_mix"):

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wholesail.functions.dates import calendar_features
-from wholesail.plans.gates import fail_rows
 from wholesail.operators.window import lag_features, rolling_features
+from wholesail.plans.gates import fail_rows
 
 SUMMED = ("quantity_sold", "gross_sales_amount", "net_sales_amount", "total_cost_amount", "gross_margin_amount",
           "line_count", "order_count")
@@ -137,6 +137,10 @@ def complete_series(demand: DataFrame, columns=SERIES_COLUMNS) -> DataFrame:
     values = demand.select("order_date", "product_id", *FILLED, "net_per_unit")
     out = grid.join(values, on=["order_date", "product_id"], how="left")
     out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(values.schema[c].dataType)) for c in FILLED})
+    # Every product must have one row per observed date.
+    n_dates = demand.select(F.count_distinct("order_date")).scalar()
+    out = out.withColumn("_days", F.count("*").over(Window.partitionBy("product_id")))
+    out = fail_rows(out, {"rows differ from dates × products": F.col("_days") != n_dates}, "demand series").drop("_days")
     return out.select(*columns)
 
 

@@ -79,8 +79,7 @@ CUSTOMER_ATTRIBUTES = ("customer_type", "customer_city", "district", "segment",
 def dim_customer(orders_customers: DataFrame, enforce: bool = True) -> DataFrame:
     """Customer dimension holding only customers with at least one order."""
     cols = ("customer_id", *CUSTOMER_ATTRIBUTES)
-    # One shuffle on the key serves both the distinct and the repeated-key gate.
-    out = orders_customers.select(*cols).repartition("customer_id").distinct()
+    out = orders_customers.select(*cols).distinct()
     if not enforce:
         return out
     out = fail_on_nulls(out, cols, "gold customer")
@@ -175,10 +174,12 @@ def fact_sales(lines: DataFrame, orders_customers: DataFrame, products: DataFram
     calendar_lookup = calendar.select(F.col("calendar_date").alias("order_date"), "year", "quarter", "month",
                                       "month_name")
     if enforce:
+        # The gated lookups are rebalanced: their joins then meet plain shuffles, whose
+        # hot products and dates Spark can split.
         fact = with_product.join(headers, on="order_id", how="left")
         fact = fail_rows(fact, {"order line without order header": F.col("_has_header").isNull()}, "gold fact")
-        product_lookup = fail_on_repeated_key(product_lookup, ["product_id"], "gold fact: product lookup")
-        calendar_lookup = fail_on_repeated_key(calendar_lookup, ["order_date"], "gold fact: calendar lookup")
+        product_lookup = fail_on_repeated_key(product_lookup, ["product_id"], "gold fact: product lookup").hint("rebalance")
+        calendar_lookup = fail_on_repeated_key(calendar_lookup, ["order_date"], "gold fact: calendar lookup").hint("rebalance")
     else:
         fact = with_product.join(headers, on="order_id", how="inner")
     fact = enrich_left(fact, product_lookup, "product_id")

@@ -7,15 +7,16 @@ collect, write or explain it.
 
 from __future__ import annotations
 
-import weakref
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wholesail.operators.relational import active_on_date
-from wholesail.plans import analytics, dashboard, forecast, gold, profile, quality, recovery, rules, silver
+from wholesail.plans import analytics, dashboard, forecast, gold, insights, profile, quality, recovery, rules, silver
 from wholesail.plans.audit import full_audit
 from wholesail.plans.chain import SalesChain
+from wholesail.plans.gates import GateError
 from wholesail.plans.quality import check_rules
 from wholesail.plans.refresh import nightly_sales_refresh as run_refresh
 from wholesail.session import ensure_checkpoint_dir
@@ -23,19 +24,13 @@ from wholesail.sources.landing import route_landing_files as route
 from wholesail.sources.sinks import table_detail as detail
 from wholesail.sources.tables import FEED_DOMAINS, RAW_FEEDS, RawTables
 
-# Built (not computed) chains per session and folder. A chain holds lazy plans
-# only, so reusing it saves re-analysing the same plans for every query while
-# each query still runs in full. Call ``forget_chains`` after new files land in
-# a folder, since a plan keeps the file listing it was built with.
-_CHAINS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+# The history the feeds cover.
+HISTORY = (date(2021, 1, 1), date(2026, 2, 28))
 
 
 def _chain(spark: SparkSession, base_dir: str, enforce: bool = True) -> SalesChain:
-    per_session = _CHAINS.setdefault(spark, {})
-    key = (base_dir, enforce)
-    if key not in per_session:
-        per_session[key] = SalesChain(spark, base_dir, enforce)
-    return per_session[key]
+    """A new chain per job, so that every job sees the files that are there when it is called."""
+    return SalesChain(spark, base_dir, enforce)
 
 
 def _report_chain(spark: SparkSession, base_dir: str) -> SalesChain:
@@ -43,58 +38,72 @@ def _report_chain(spark: SparkSession, base_dir: str) -> SalesChain:
     return _chain(spark, base_dir, enforce=False)
 
 
-def forget_chains(spark: SparkSession) -> None:
-    """Drop the built chains of a session."""
-    _CHAINS.pop(spark, None)
+def _landed(df: DataFrame, feed: DataFrame, table: str) -> DataFrame:
+    """``df``, cleaned from ``feed``; an empty feed stops the job."""
+    if feed.isEmpty():
+        raise GateError(f"silver {table}: no rows")
+    return df
 
 
 # silver
 def clean_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _chain(spark, base_dir).customers
+    ch = _chain(spark, base_dir)
+    return _landed(ch.customers, ch.raw.crm_customers, "customers")
 
 
 def clean_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _chain(spark, base_dir).segments
+    ch = _chain(spark, base_dir)
+    return _landed(ch.segments, ch.raw.crm_segments, "segments")
 
 
 def clean_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _chain(spark, base_dir).statuses
+    ch = _chain(spark, base_dir)
+    return _landed(ch.statuses, ch.raw.crm_statuses, "statuses")
 
 
 def clean_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _chain(spark, base_dir).orders
+    ch = _chain(spark, base_dir)
+    return _landed(ch.orders, ch.raw.erp_orders, "orders")
 
 
 def clean_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _chain(spark, base_dir).order_lines
+    ch = _chain(spark, base_dir)
+    return _landed(ch.order_lines, ch.raw.erp_order_lines, "order_lines")
 
 
 def clean_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _chain(spark, base_dir).products
+    ch = _chain(spark, base_dir)
+    return _landed(ch.products, ch.raw.erp_products, "products")
 
 
 def clean_salespersons(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _chain(spark, base_dir).salespersons
+    ch = _chain(spark, base_dir)
+    return _landed(ch.salespersons, ch.raw.erp_salespersons, "salespersons")
 
 
 def clean_suppliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _chain(spark, base_dir).suppliers
+    ch = _chain(spark, base_dir)
+    return _landed(ch.suppliers, ch.raw.erp_suppliers, "suppliers")
 
 
 def clean_channels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _chain(spark, base_dir).channels
+    ch = _chain(spark, base_dir)
+    return _landed(ch.channels, ch.raw.ref_channels, "channels")
 
 
 def clean_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _chain(spark, base_dir).calendar
+    ch = _chain(spark, base_dir)
+    return _landed(ch.calendar, ch.raw.ref_calendar, "calendar")
 
 
 def clean_weather(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _chain(spark, base_dir).weather
+    ch = _chain(spark, base_dir)
+    return _landed(ch.weather, ch.raw.weather_daily, "weather")
 
 
 def clean_web_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _chain(spark, base_dir).web_events
+    ch = _chain(spark, base_dir)
+    return _landed(ch.web_events, ch.raw.web_event_logs, "web_events")
 
 
 def clean_locations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -468,9 +477,28 @@ def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def salesperson_active_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Salespersons employed on each day of the calendar feed."""
+    """Salespersons employed on each day of the history."""
+    days = gold.build_calendar(spark, *HISTORY)
+    return active_on_date(days, _chain(spark, base_dir).salespersons, "calendar_date", "salesperson_id", "hired_on", "left_on")
+
+
+# customers, web visits and weather
+def customer_recency_frequency_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.customer_recency_frequency_value(_chain(spark, base_dir).fact)
+
+
+def web_funnel_by_session(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.web_funnel_by_session(_chain(spark, base_dir).web_events)
+
+
+def sales_by_weekday_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    ch = _chain(spark, base_dir)
+    return insights.sales_by_weekday_weather(ch.fact, ch.dim_weather)
+
+
+def product_web_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     ch = _chain(spark, base_dir)
-    return active_on_date(ch.calendar, ch.salespersons, "calendar_date", "salesperson_id", "hired_on", "left_on")
+    return insights.product_web_interactions(ch.web_events, ch.products)
 
 
 # orchestration and landing

@@ -283,20 +283,15 @@ def monitor_row(layer: str, table: str, check: str, observed: DataFrame, details
 
 
 def audit_summary(report: DataFrame, fail_on_errors: bool = True) -> DataFrame:
-    """Counts per status; with ``fail_on_errors`` a FAIL raises when the result is
-    computed. WARN never raises."""
-    counts = report.groupBy("status").agg(F.count(F.lit(1)).alias("check_count"))
-    if not fail_on_errors:
-        return counts
-    gate = F.when((F.col("status") == FAIL) & (F.col("check_count") > 0),
-                  F.raise_error(F.lit("data quality audit: failed checks present")))
-    return counts.where(F.coalesce(gate.cast("boolean"), F.lit(True)))
-
-
-def raise_on_failures(report: DataFrame) -> None:
-    """Eager gate: run the report once and raise listing every FAIL."""
-    failed = report.where(F.col("status") == FAIL).select("layer", "table_name", "check_name", "details").collect()
-    if failed:
-        from wholesail.plans.gates import GateError
-        listed = "; ".join(f"{r.layer}.{r.table_name} {r.check_name} ({r.details})" for r in failed[:20])
-        raise GateError(f"{len(failed)} failed checks: {listed}")
+    """Counts for each of PASS, WARN and FAIL, 0 included. With ``fail_on_errors`` any FAIL
+    raises when the result is computed, listing every failed and warning check with its
+    details; warnings alone never raise."""
+    said = F.concat_ws(" ", "status", F.concat_ws(".", "layer", "table_name"), "check_name", "details")
+    # A report has a few hundred checks, however large the tables are.
+    one = report.agg(*[F.count_if(F.col("status") == s).alias(s) for s in ("PASS", "WARN", FAIL)],
+                     F.array_sort(F.collect_list(F.when(F.col("status") != "PASS", said))).alias("listed"))
+    if fail_on_errors:
+        failed = F.when(F.col(FAIL) > 0, F.raise_error(F.concat(F.lit("data quality audit: "), F.array_join("listed", "; "))))
+        one = one.where(F.coalesce(failed.cast("boolean"), F.lit(True)))
+    rows = F.array(*[F.struct(F.lit(s).alias("status"), F.col(s).alias("check_count")) for s in ("PASS", "WARN", FAIL)])
+    return one.select(F.inline(rows))

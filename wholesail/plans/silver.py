@@ -26,6 +26,9 @@ from wholesail.plans.rules import (
 )
 
 
+LINEAGE_SQL = ("load_date", "cast(ingestion_timestamp as timestamp) AS ingestion_timestamp", "source_file")
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -51,7 +54,7 @@ def convert_sql(c: C.Col) -> str:
     elif kind == "event_time":
         out = _coalesce_formats("try_to_timestamp", src, c.formats, " HH:mm:ss")
     elif kind == "timestamp":
-        out = f"try_cast({src} as timestamp)"
+        out = f"try_to_timestamp({src}, 'yyyy-MM-dd HH:mm:ss')"
     elif kind == "int":
         out = f"try_cast({src} as int)"
     elif kind == "int_lenient":
@@ -76,19 +79,13 @@ def convert(c: C.Col) -> Column:
 
 def standardize(raw: DataFrame, contract: C.Contract) -> DataFrame:
     """Project the raw feed onto the contract's columns, converted, plus lineage."""
-    return raw.selectExpr(*[convert_sql(c) for c in contract.columns], *C.LINEAGE)
+    return raw.selectExpr(*[convert_sql(c) for c in contract.columns], *LINEAGE_SQL)
 
 
 def deduplicate(df: DataFrame, contract: C.Contract) -> DataFrame:
-    """Apply the contract's deduplication: exact rows, latest copy, or fullest copy.
-
-    Exact-row deduplication of a keyed feed is hash-partitioned by the key
-    first: that one shuffle clusters the rows for ``distinct`` (the key is a
-    subset of the row) and for every later window or join on the key, which
-    would otherwise shuffle again.
-    """
+    """Apply the contract's deduplication: exact rows, latest copy, or fullest copy."""
     if contract.dedup == "distinct":
-        return df.repartition(*contract.key).distinct() if contract.key else df.distinct()
+        return df.distinct()
     if contract.dedup == "latest":
         return dedup_latest(df, contract.key)
     if contract.dedup == "most_complete":
@@ -231,30 +228,39 @@ def unique_orders(orders: DataFrame) -> DataFrame:
     return dedup_most_complete(orders, "order_id", ORDER_SCORED, ORDER_TIEBREAK)
 
 
-def _lookup(df: DataFrame, cols: dict[str, str], name: str, enforce: bool) -> DataFrame:
-    out = df.select("customer_id", *[F.col(src).alias(dst) for src, dst in cols.items()])
-    return fail_on_repeated_key(out, ["customer_id"], f"integrated orders: {name} lookup") if enforce else out
+def crm_lookup(customers: DataFrame, segments: DataFrame, statuses: DataFrame, enforce: bool = True) -> DataFrame:
+    """One row per customer id with the attributes of all three CRM feeds.
+
+    An id that a feed repeats stops the job; without ``enforce`` its greatest row counts. The
+    feeds are stacked and combined by one aggregation instead of being joined."""
+    feeds = {"customers": (customers, {"customer_name": "customer_name", "customer_type": "customer_type",
+                                       "city": "customer_city", "district": "district"}),
+             "segments": (segments, {c: c for c in ("segment", "value_potential", "commercial_cluster")}),
+             "statuses": (statuses, {"customer_status": "customer_status"})}
+    stacked = None
+    for name, (df, columns) in feeds.items():
+        part = df.select("customer_id", F.struct(*[F.col(a).alias(b) for a, b in columns.items()]).alias(name))
+        stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=True)
+    out = stacked.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        *[F.max(name).alias(name) for name in feeds], *[F.count(name).alias(f"{name}_rows") for name in feeds])
+    if enforce:
+        out = fail_rows(out, {f"repeated customer_id in {name}": F.col(f"{name}_rows") > 1 for name in feeds},
+                        "integrated orders")
+    return out.select("customer_id", *[f"{name}.{c}" for name, (_, columns) in feeds.items() for c in columns.values()])
 
 
 def integrate_orders_customers(orders: DataFrame, customers: DataFrame, segments: DataFrame,
                                statuses: DataFrame, enforce: bool = True) -> DataFrame:
     """One row per order with the fullest header copy and the customer's CRM attributes.
 
-    Three many-to-one left joins on customer_id; unmatched customers read NULL.
-    A customer id repeated in a lookup would multiply orders, so each lookup is
-    gated on a unique customer id, which keeps rows equal to distinct order ids.
+    One many-to-one left join on customer_id; unmatched customers read NULL. The lookup is
+    rebalanced after its aggregation, so that when it is too large to broadcast, both sides
+    of the join are plain shuffles and Spark can split the orders of a very large customer.
     """
     base = unique_orders(orders).select(
         "order_id", "order_date", "customer_id", "channel_id", "salesperson_id", "delivery_city",
         "order_status", "delivery_days", "order_note", "last_editor")
-    cust = _lookup(customers, {"customer_name": "customer_name", "customer_type": "customer_type",
-                               "city": "customer_city", "district": "district"}, "customers", enforce)
-    seg = _lookup(segments, {"segment": "segment", "value_potential": "value_potential",
-                             "commercial_cluster": "commercial_cluster"}, "segments", enforce)
-    sts = _lookup(statuses, {"customer_status": "customer_status"}, "statuses", enforce)
-    out = enrich_left(base, cust, "customer_id")
-    out = enrich_left(out, seg, "customer_id")
-    out = enrich_left(out, sts, "customer_id")
+    out = enrich_left(base, crm_lookup(customers, segments, statuses, enforce).hint("rebalance"), "customer_id")
     return out.select(
         "order_id", "order_date", "customer_id", "channel_id", "salesperson_id", "delivery_city",
         "order_status", "delivery_days", "order_note", "last_editor", "customer_name", "customer_type",
