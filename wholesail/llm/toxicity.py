@@ -100,13 +100,16 @@ COUNTS = "term string, toxic int, n long"
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, per_class: int) -> DataFrame:
     """About ``per_class`` texts of each class, drawn by a hash of the id, with the number of
-    texts each stands for. Texts that share their smallest word hash count as copies."""
+    texts each stands for. Texts that share the smallest hash of their five-word
+    sequences count as copies."""
     own = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("i"), F.col(label_col).cast("int").alias("toxic"))
     n = {r["toxic"]: r["count"] for r in own.groupBy("toxic").count().collect()}
     stands_for = F.when(F.col("toxic") == 1, max(1.0, n.get(1, 0) / per_class)).otherwise(max(1.0, n.get(0, 0) / per_class))
     drawn = own.withColumn("stands_for", stands_for).where(
         F.pmod(F.xxhash64(F.col("i").cast("string")), F.lit(1_000_000)) * F.col("stands_for") < 1_000_000)
-    mark = F.array_min(F.transform(F.split("text", r"\s+"), lambda w: F.xxhash64(w)))
+    words = F.split("text", r"\s+")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
+    mark = F.array_min(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, 5))))
     # At most two classes of about `per_class` ids: a few hundred kilobytes.
     return (docs.select(F.col(id_col).alias("i"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
             .join(F.broadcast(drawn.limit(4 * per_class)), "i")
