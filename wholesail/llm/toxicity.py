@@ -107,9 +107,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     stands_for = F.when(F.col("toxic") == 1, max(1.0, n.get(1, 0) / per_class)).otherwise(max(1.0, n.get(0, 0) / per_class))
     drawn = own.withColumn("stands_for", stands_for).where(
         F.pmod(F.xxhash64(F.col("i").cast("string")), F.lit(1_000_000)) * F.col("stands_for") < 1_000_000)
-    words = F.split("text", r"\s+")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
-    mark = F.array_min(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, 5))))
+    # The words are bound once; named inside the inner function, they would be split anew for each sequence.
+    mark = F.transform(F.array(F.split("text", r"\s+")), lambda words: F.array_min(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, 5)))))[0]
     # At most two classes of about `per_class` ids: a few hundred kilobytes.
     return (docs.select(F.col(id_col).alias("i"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
             .join(F.broadcast(drawn.limit(4 * per_class)), "i")
