@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from wholesail.llm.tokens import rank_encoder, small_batches
 from wholesail.session import written
 
-MAX_NODES = 5_000
+MAX_NODES = 1_000
 
 PIECES = """doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"""
 
