@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,7 +24,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from wholesail.llm.tokens import BYTE_LEVEL_PATTERN, ChunkedEncoder, byte_letters, small_batches, token_bytes, unmarked
+from wholesail.llm.tokens import BYTE_LEVEL_PATTERN, CACHE_CHUNKS, ChunkedEncoder, byte_letters, small_batches, token_bytes, unmarked
 
 NEVER = float("inf")
 
@@ -110,17 +111,26 @@ def prefix_encoder(definition: str) -> ChunkedEncoder:
     specials = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
     any_special = re.compile("(" + "|".join(map(re.escape, specials)) + ")")
 
-    def ids(text: str) -> list[int]:
-        return [i for piece in pieces.findall(text) for i in encoder.encode_piece(piece)]
+    known_pieces: dict[str, bytes] = {}
+
+    def ids(text: str) -> bytes:
+        joined = []
+        for piece in pieces.findall(text):
+            if (own := known_pieces.get(piece)) is None:
+                found = encoder.encode_piece(piece)
+                own = known_pieces[piece] = struct.pack(f"<{len(found)}I", *found)
+            joined.append(own)
+        return b"".join(joined)
 
     def add(new: list[str], known: dict[str, bytes]) -> None:
+        if len(known_pieces) > CACHE_CHUNKS:
+            known_pieces.clear()
         for chunk in new:
-            known[chunk] = np.array(ids(unmarked(chunk)), "<u4").tobytes()
+            known[chunk] = ids(unmarked(chunk))
 
     def whole(text: str) -> bytes:
         parts = any_special.split(text) if specials else [text]
-        return np.array([i for part in parts
-                         for i in ([specials[part]] if part in specials else ids(part))], "<u4").tobytes()
+        return b"".join(struct.pack("<I", specials[part]) if part in specials else ids(part) for part in parts)
 
     return ChunkedEncoder(add, whole, specials, keeps_space=True)
 
