@@ -8,28 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str] | Sequence[str]) -> DataFrame:
-    """Select columns, renaming those given as ``{source: target}``."""
-    if isinstance(mapping, Mapping):
-        return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-    return df.select(*mapping)
-
-
-def prefix_columns(df: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame:
-    """Rename ``cols`` with a prefix, e.g. lineage columns before a join."""
-    return df.withColumnsRenamed({c: prefix + c for c in cols})
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """``try_cast`` the listed columns; a value that does not fit becomes NULL."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
-
-
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Keep rows where the predicate is true (NULL counts as false)."""
-    return df.where(predicate)
-
-
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace NULLs in the listed columns by constants, keeping each column's type."""
     return df.withColumns({
@@ -62,21 +40,6 @@ def enrich_left(base: DataFrame, lookup: DataFrame, keys: Sequence[str] | str) -
     return base.join(lookup, on=keys, how="left")
 
 
-def join_header_lines(lines: DataFrame, headers: DataFrame, key: str) -> DataFrame:
-    """Inner equi-join of detail lines to their headers."""
-    return lines.join(headers, on=key, how="inner")
-
-
-def keep_referenced(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``other`` (semi-join; no fan-out)."""
-    return df.join(other.select(key), on=key, how="left_semi")
-
-
-def find_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Rows of ``child`` whose key has no match in ``parent`` (anti-join)."""
-    return child.join(parent.select(key), on=key, how="left_anti")
-
-
 def key_difference(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
     """Distinct non-NULL keys of ``a`` absent from ``b``; NULL never matches."""
     left = a.select(key).where(F.col(key).isNotNull()).distinct()
