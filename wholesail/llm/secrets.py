@@ -2,9 +2,10 @@
 
 Three known forms are found by pattern: assignments to a secret's usual names, access keys and
 long hexadecimal runs. Every other long token is put through a battery of randomness tests in
-the alphabet of its encoding: chi-squared uniformity over classes of symbols, the number of
-runs above and below the middle of the alphabet, and the correlation of neighbours. Ordinary
-words, names and paths fail at least one. As a text holds many tokens and long ones are judged
+the alphabet of its encoding, inferred from its symbols (decimal, hexadecimal, base 32, 36, 62
+or 64, or letters alone): chi-squared uniformity over classes of symbols, the number of runs
+above and below the middle of the alphabet, the correlation of neighbours and, where words
+could look alike, how common the letters are. Ordinary words, names and paths fail at least one. As a text holds many tokens and long ones are judged
 more surely than short ones, tokens are ruled out at a weighted false-discovery rate, with
 weights in proportion to their length; those that stay are reported.
 
@@ -16,6 +17,8 @@ other columns are kept as they are, and only ``secret_spans`` is added.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +28,29 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ASSIGN_VALUE_LENGTH = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+TOKEN = r"[A-Za-z0-9+/_-]{20,}=*"
 FALSE_DISCOVERY_RATE = 0.01
 MASK = "[SECRET]"
 
-HEX_SYMBOLS = "0123456789abcdef"
-BASE64_SYMBOLS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_="
+DIGITS = "0123456789"
+LETTERS = "eainrstolducmpghbfvkwzyqjx"  # the most common ones of European languages first
+# Of random letters: mean and spread of a letter's place in LETTERS, share and spread of the
+# changes between vowel and consonant, and the spread of the sum of both scores (correlation 0.46).
+RANK_MEAN, RANK_SPREAD = 13.5, 7.5
+TURN_SHARE, TURN_SPREAD = 2 * 5 * 21 / 26**2, 0.576
+BOTH_SPREAD = 1.71
+CASES = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+# From the smallest: pattern, symbols, where their second and third class begin, their number,
+# and whether words can look alike. The few signs of base 64 are in no class.
+ALPHABETS = (
+    ("[0-9]*", DIGITS, (3, 7), 10, False),
+    ("[0-9a-f]+", DIGITS + "abcdef", (10, 13), 16, False),
+    ("[a-z]+", LETTERS, (9, 18), 26, True),
+    ("[a-z2-7]+", LETTERS + "234567", (13, 26), 32, True),
+    ("[a-z0-9]+", LETTERS + DIGITS, (13, 26), 36, True),
+    ("[A-Za-z]+", CASES, (13, 26), 52, True),
+    (".+", DIGITS + CASES + "+/-_", (10, 36), 62, False),
+)
 
 
 def pattern_spans(text: Column, kind: int, pattern: str, value_group: int = 0, least: int = 1) -> Column:
@@ -51,54 +71,89 @@ def pattern_spans(text: Column, kind: int, pattern: str, value_group: int = 0, l
     return F.when(text.rlike(pattern), F.aggregate(matches, empty, add)["spans"]).otherwise(empty["spans"])
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed a single time however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def upper_tail(z: Column) -> Column:
     """The normal distribution's upper tail, by its logistic approximation."""
-    return 1 / (1 + F.exp(F.least(1.5976 * z + 0.070566 * z * z * z, F.lit(700.0))))
+    return once(z, lambda z: 1 / (1 + F.exp(F.least(1.5976 * z + 0.070566 * z * z * z, F.lit(700.0)))))
 
 
 def count_between(codes: Column, low: Column, high: Column) -> Column:
     return F.size(F.filter(codes, lambda c: (c >= low) & (c < high)))
 
 
+def alphabet_of(symbols: Column) -> Column:
+    """The smallest of ``ALPHABETS`` that holds all the symbols of a token."""
+    def described(letters: str, edges: tuple[int, int], size: int, words: bool) -> Column:
+        return F.struct(F.lit(letters).alias("letters"), F.lit(float(edges[0])).alias("first"), F.lit(float(edges[1])).alias("second"),
+                        F.lit(float(size)).alias("size"), F.lit(words).alias("words"))
+
+    return F.coalesce(*(F.when(symbols.rlike(f"^{pattern}$"), described(*rest)) for pattern, *rest in ALPHABETS))
+
+
 def randomness(token: Column) -> Column:
     """How well a token agrees with uniformly random symbols of its encoding: the smallest of
-    three p-values, corrected for their number."""
-    is_hex = token.rlike("^([0-9a-f]+|[0-9A-F]+)$")
-    n = F.length(token).cast("double")
-    size = F.when(is_hex, 16.0).otherwise(62.0)
-    plain = F.when(is_hex, F.lower(token)).otherwise(token)
-    symbols = F.filter(F.split(plain, ""), lambda c: c != "")
-    codes = F.transform(symbols, lambda c: F.when(is_hex, F.instr(F.lit(HEX_SYMBOLS), c)).otherwise(F.instr(F.lit(BASE64_SYMBOLS), c)) - 1.0)
-
-    def uniformity(codes: Column) -> Column:
-        """Chi-squared over digits, first and second half of the letters, or cases."""
-        edges = [(F.lit(0.0), F.lit(10.0)), (F.lit(10.0), F.when(is_hex, 13.0).otherwise(36.0)),
-                 (F.when(is_hex, 13.0).otherwise(36.0), size)]
+    three p-values, corrected for their number, or that of its likeness to words. A random token that happens to fit a smaller
+    alphabet than its own is uniform in that one too."""
+    bare = F.rtrim(token, F.lit("="))
+    # Encodings in a single case are the same in either.
+    plain = F.when(bare == F.upper(bare), F.lower(bare)).otherwise(bare)
+
+    def uniformity(codes: Column, n: Column, of: Column) -> Column:
+        """Chi-squared over the alphabet's three classes of symbols."""
         total = F.lit(0.0)
-        for low, high in edges:
-            expected = n * (high - low) / size
+        for low, high in ((F.lit(0.0), of["first"]), (of["first"], of["second"]), (of["second"], of["size"])):
+            expected = n * (high - low) / of["size"]
             seen = count_between(codes, low, high)
             total = total + (seen - expected) * (seen - expected) / expected
         return F.exp(-total / 2)  # two degrees of freedom
 
-    def runs(codes: Column) -> Column:
-        high = F.transform(codes, lambda c: (c >= size / 2).cast("int"))
+    def runs(high: Column, n: Column) -> Column:
         ones = F.aggregate(high, F.lit(0), lambda a, b: a + b).cast("double")
         changes = F.aggregate(F.zip_with(F.slice(high, 2, F.size(high)), F.slice(high, 1, F.size(high) - 1), lambda a, b: (a != b).cast("int")),
                               F.lit(0), lambda a, b: a + b)
-        both = 2 * ones * (n - ones)
-        spread = F.sqrt(F.greatest(both * (both - n) / (n * n * (n - 1)), F.lit(1e-9)))
-        return F.when(both == 0, 0.0).otherwise(2 * upper_tail(F.abs(changes - both / n) / spread))
 
-    def correlation(codes: Column) -> Column:
-        mean = F.aggregate(codes, F.lit(0.0), lambda a, b: a + b) / n
-        varied = F.aggregate(codes, F.lit(0.0), lambda a, b: a + (b - mean) * (b - mean))
-        joint = F.aggregate(F.zip_with(F.slice(codes, 2, F.size(codes)), F.slice(codes, 1, F.size(codes) - 1), lambda a, b: (a - mean) * (b - mean)),
-                            F.lit(0.0), lambda a, b: a + b)
-        return F.when(varied == 0, 0.0).otherwise(2 * upper_tail(F.abs(joint / varied + 1 / n) * F.sqrt(n)))
+        def tail(both: Column) -> Column:
+            spread = F.sqrt(F.greatest(both * (both - n) / (n * n * (n - 1)), F.lit(1e-9)))
+            return F.when(both == 0, 0.0).otherwise(2 * upper_tail(F.abs(changes - both / n) / spread))
+
+        return once(2 * ones * (n - ones), tail)
 
-    tests = F.transform(F.array(codes), lambda c: F.least(uniformity(c), runs(c), correlation(c)))
-    return F.least(3 * tests[0], F.lit(1.0))
+    def correlation(codes: Column, n: Column) -> Column:
+        def tail(off: Column) -> Column:
+            varied = F.aggregate(off, F.lit(0.0), lambda a, b: a + b * b)
+            joint = F.aggregate(F.zip_with(F.slice(off, 2, F.size(off)), F.slice(off, 1, F.size(off) - 1), lambda a, b: a * b),
+                                F.lit(0.0), lambda a, b: a + b)
+            return F.when(varied == 0, 0.0).otherwise(2 * upper_tail(F.abs(joint / varied + 1 / n) * F.sqrt(n)))
+
+        mean = F.aggregate(codes, F.lit(0.0), lambda a, b: a + b) / n
+        return once(once(mean, lambda m: F.transform(codes, lambda c: c - m)), tail)
+
+    def commonness(ranks: Column) -> Column:
+        """Whether the letters are as common as those of words, by their mean rank, and vowels
+        and consonants take turns as often. Both together are about normal for random letters."""
+        vowels = F.transform(ranks, lambda r: r.isin([LETTERS.index(v) + 1 for v in "aeiou"]).cast("int"))
+        turns = once(vowels, lambda v: F.aggregate(
+            F.zip_with(F.slice(v, 2, F.size(v)), F.slice(v, 1, F.size(v) - 1), lambda a, b: (a != b).cast("int")), F.lit(0), lambda a, b: a + b))
+        n, total = F.size(ranks), F.aggregate(ranks, F.lit(0.0), lambda a, b: a + b)
+        by_rank = (n * RANK_MEAN - total) / (F.sqrt(n) * RANK_SPREAD)
+        by_turns = (turns - (n - 1) * TURN_SHARE) / (F.sqrt(n - 1) * TURN_SPREAD)
+        return F.when(n < 2, 1.0).otherwise(upper_tail((by_rank + by_turns) / BOTH_SPREAD))
+
+    def judge(of: Column, split: Column) -> Column:
+        n = F.size(split).cast("double")
+        least = once(F.transform(split, lambda c: F.instr(of["letters"], c) - 1.0), lambda codes: F.least(
+            uniformity(codes, n, of), correlation(codes, n),
+            once(F.transform(codes, lambda c: (c >= of["size"] / 2).cast("int")), lambda high: runs(high, n))))
+        ranks = F.filter(F.transform(split, lambda c: F.instr(F.lit(LETTERS), F.lower(c))), lambda r: r > 0)
+        return F.when(of["words"], F.least(3 * least, once(ranks, commonness))).otherwise(3 * least)
+
+    # Small letters alone are taken for a word: long compounds can't be told from keys.
+    return F.when(token.rlike("^[a-z]+$"), 0.0).otherwise(F.least(once(plain, lambda t: once(alphabet_of(t), lambda of: once(
+        F.filter(F.split(t, ""), lambda c: c != ""), lambda split: judge(of, split)))), F.lit(1.0)))
 
 
 def random_spans(candidates: Column) -> Column:
