@@ -131,10 +131,14 @@ def library_encoder(definition: str) -> ChunkedEncoder:
 
     marks = {mark: joined(mark) for mark in ",."}
 
+    def ends_in_letter(word: str) -> bool:
+        """Also once normal: some letters become a letter and a combining mark."""
+        return word[-1:].isalpha() and (word[-1:].isascii() or normal(word)[-1:].isalpha())
+
     def add(new: list[str], known: dict[str, bytes]) -> None:
         for chunk in new:
             # A comma or full stop after a letter is a piece of its own.
-            if chunk[-1:] in marks and chunk[-2:-1].isalpha():
+            if chunk[-1:] in marks and ends_in_letter(chunk[:-1]):
                 word = chunk[:-1]
                 if word not in known:
                     known[word] = joined(normal(word))
