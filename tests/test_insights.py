@@ -50,3 +50,24 @@ def test_product_web_interactions(spark):
     products = spark.createDataFrame([("p", "Pie"), ("r", "Rice")], "product_id string, product_name string")
     got = {r.product_id: tuple(r)[1:] for r in insights.product_web_interactions(events, products).collect()}
     assert got == {"p": ("Pie", 2, 0, 1, 1, 0.5), "q": (None, 0, 0, 0, 0, None), "r": ("Rice", 0, 0, 0, 0, None)}
+
+
+def test_orders_get_the_latest_visit_before_them(spark):
+    sales = fact(spark, [("a", "1", date(2024, 1, 5), 10), ("a", "1", date(2024, 1, 5), 2), ("a", "2", date(2024, 1, 1), 1), ("b", "3", date(2024, 1, 9), 7)])
+    events = spark.createDataFrame([
+        (1, datetime(2024, 1, 3, 23), "a", "s1", "Email", "Mobile"), (2, datetime(2024, 1, 5, 12), "a", "s2", "Direto", "Desktop"),
+        (3, datetime(2024, 1, 5, 12), "a", "s3", "Social", "Tablet"), (4, datetime(2024, 1, 6), "a", "s4", "Email", "Mobile"),
+        (5, datetime(2024, 1, 1), None, "s5", "Email", "Mobile")],
+        "event_id long, event_time timestamp, customer_id string, session_id string, traffic_source string, device string")
+    got = {r.order_id: tuple(r)[3:] for r in insights.order_web_attribution(sales, events).collect()}
+    assert got == {"1": (Decimal(12), "s3", "Social", "Tablet", 0), "2": (Decimal(1), None, None, None, None), "3": (Decimal(7), None, None, None, None)}
+
+
+def test_market_coverage(spark):
+    locations = spark.createDataFrame([("L2", "X", "D", "Sul"), ("L1", "X", "D", "Norte"), ("L3", "Y", "D", None)],
+                                      "location_id string, city string, district string, region string")
+    customers = spark.createDataFrame([("a", "X", "D"), ("b", "X", "E"), ("c", "Y", "D")], "customer_id string, city string, district string")
+    sales = fact(spark, [("a", "1", date(2024, 1, 5), 10), ("a", "2", date(2024, 1, 5), 2), ("b", "3", date(2024, 1, 1), 1)]).join(
+        customers.withColumnRenamed("city", "customer_city"), "customer_id")
+    got = {r.region: tuple(r)[1:] for r in insights.regional_market_coverage(sales, customers, locations).collect()}
+    assert got == {"Norte": (1, 1, 1, 1, 2, Decimal(12)), "Sul": (1, 0, 0, 0, 0, Decimal(0)), None: (1, 0, 2, 1, 1, Decimal(1))}

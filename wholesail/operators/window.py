@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wholesail.operators.relational import completeness_score
+from wholesail.session import written
 
 # Recency order of landed copies: latest ingestion first, then load day, then file.
 LINEAGE_ORDER = ("ingestion_timestamp", "load_date", "source_file")
@@ -83,3 +84,19 @@ def rolling_features(df: DataFrame, key: str, time: str, col: str, sizes: Sequen
     return df.withColumns({
         f"{prefix}{n}": F.avg(F.col(col).cast("double")).over(base.rowsBetween(-n, -1)) for n in sizes
     })
+
+
+def lower_share(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Put on each row the share of all rows whose ``col`` is strictly lower, from 0 to below 1.
+
+    Rows are counted per distinct value, and the values dealt to tasks by range, so no task
+    sorts them all; only the row count of each range comes together. NULL has no lower rows."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("_rows"))
+    ranges = written(counts.repartitionByRange(col).withColumn("_range", F.spark_partition_id()))
+    sizes = ranges.groupBy("_range").agg(F.sum("_rows").alias("_size"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    within = Window.partitionBy("_range").orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
+    total = df.select(F.count("*")).scalar()
+    lower = ranges.join(starts, "_range").select(col, ((F.col("_start") + F.coalesce(F.sum("_rows").over(within), F.lit(0))) / total).alias(out))
+    return df.join(lower, col, "left").select(*df.columns, F.coalesce(out, F.lit(0.0)).alias(out))

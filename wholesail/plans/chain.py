@@ -77,7 +77,7 @@ class SalesChain:
 
     @cached_property
     def locations(self) -> DataFrame:
-        return silver.clean_locations(silver.locations_from_customers(self.raw.crm_customers), self.enforce)
+        return silver.clean_locations(self.raw.ref_locations, self.enforce)
 
     @cached_property
     def orders_standardized(self) -> DataFrame:

@@ -247,9 +247,6 @@ WEB_EVENTS = Contract(
     cluster_by=("event_time", "event_type", "customer_id"),
 )
 
-# Locations are a reference list that is uploaded by hand; the landed tables
-# carry no such feed, so the contract also serves a list derived from the
-# customers' cities and districts.
 LOCATIONS = Contract(
     name="locations",
     source="ref_locations",

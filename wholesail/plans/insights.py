@@ -74,3 +74,41 @@ def product_web_interactions(events: DataFrame, products: DataFrame) -> DataFram
     zero = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("view_sessions", "cart_sessions", "purchase_sessions", "viewed_and_purchased")]
     return (products.select("product_id", "product_name").join(counts, "product_id", "full").select("product_id", "product_name", *zero)
             .withColumn("view_to_purchase", F.try_divide(F.col("viewed_and_purchased").cast("double"), F.col("view_sessions"))))
+
+
+def order_web_attribution(fact: DataFrame, events: DataFrame) -> DataFrame:
+    """Each order with its customer's latest web event up to the order's day.
+
+    An as-of join in which no event meets all orders: events shrink to the last one of each
+    customer and day, and these are carried forward to the customer's order days. So a window
+    holds a customer's days, not events, and very active customers stay small."""
+    orders = fact.groupBy("order_id", "customer_id", "order_date").agg(F.sum("net_sales_amount").cast("decimal(38,4)").alias("net_sales_amount"))
+    visit = F.struct("event_time", "event_id", "session_id", "traffic_source", "device")
+    visits = (events.where("customer_id IS NOT NULL").groupBy("customer_id", F.to_date("event_time").alias("order_date"))
+              .agg(F.max_by(visit, F.struct("event_time", "event_id")).alias("visit")))
+    days = visits.unionByName(orders.select("customer_id", "order_date").distinct(), allowMissingColumns=True)
+    days = days.groupBy("customer_id", "order_date").agg(F.max("visit").alias("visit"))
+    latest = F.last("visit", ignorenulls=True).over(Window.partitionBy("customer_id").orderBy("order_date"))
+    return orders.join(days.withColumn("visit", latest), ["customer_id", "order_date"], "left").select(
+        "order_id", "customer_id", "order_date", "net_sales_amount", "visit.session_id", "visit.traffic_source", "visit.device",
+        F.datediff("order_date", F.to_date("visit.event_time")).alias("days_since_visit"))
+
+
+def regional_market_coverage(fact: DataFrame, customers: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per region its locations, those served, registered and buying customers, orders and net
+    sales. Customers and sales belong to the location of their city and district, the one with
+    the lowest id if several have it; what matches none has a row without a region."""
+    places = locations.groupBy("city", "district").agg(F.min(F.struct("location_id", "region")).alias("place")).select("city", "district", "place.*")
+    orders = (fact.groupBy(F.col("customer_city").alias("city"), "district", "customer_id", "order_id").agg(F.sum("net_sales_amount").alias("net"))
+              .join(places, ["city", "district"], "left"))
+    sales = orders.groupBy("region").agg(
+        F.count_distinct("location_id").alias("locations_served"), F.count_distinct("customer_id").alias("buying_customers"),
+        F.count_distinct("order_id").alias("order_count"), F.sum("net").alias("net_sales_amount"))
+    registered = (customers.select("customer_id", "city", "district").distinct().join(places, ["city", "district"], "left")
+                  .groupBy("region").agg(F.count_distinct("customer_id").alias("registered_customers")))
+    listed = locations.groupBy("region").agg(F.count("*").alias("location_count"))
+    stacked = listed.unionByName(registered, allowMissingColumns=True).unionByName(sales, allowMissingColumns=True)
+    counts = ("location_count", "locations_served", "registered_customers", "buying_customers", "order_count")
+    return stacked.groupBy("region").agg(
+        *[F.coalesce(F.sum(c), F.lit(0).cast("bigint")).alias(c) for c in counts],
+        F.coalesce(F.sum("net_sales_amount"), F.lit(0)).cast("decimal(38,4)").alias("net_sales_amount"))

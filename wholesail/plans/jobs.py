@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wholesail.operators.relational import active_on_date
-from wholesail.plans import analytics, dashboard, forecast, gold, insights, profile, quality, recovery, rules, silver
+from wholesail.plans import analytics, customers, dashboard, forecast, gold, history, horizon, insights, profile, quality, recommend, recovery, rules, silver
 from wholesail.plans.audit import full_audit
 from wholesail.plans.chain import SalesChain
 from wholesail.plans.gates import GateError
+from wholesail.plans.incremental import SalesStore
 from wholesail.plans.quality import check_rules
 from wholesail.plans.refresh import nightly_sales_refresh as run_refresh
-from wholesail.session import ensure_checkpoint_dir
+from wholesail.session import ensure_checkpoint_dir, new_folder, written
 from wholesail.sources.landing import route_landing_files as route
 from wholesail.sources.sinks import table_detail as detail
 from wholesail.sources.tables import FEED_DOMAINS, RAW_FEEDS, RawTables
@@ -107,8 +108,8 @@ def clean_web_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_locations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Locations derived from the customers' cities and districts, cleaned and gated."""
-    return _chain(spark, base_dir).locations
+    ch = _chain(spark, base_dir)
+    return _landed(ch.locations, ch.raw.ref_locations, "locations")
 
 
 def integrate_orders_customers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -501,11 +502,54 @@ def product_web_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.product_web_interactions(ch.web_events, ch.products)
 
 
+def order_web_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    ch = _chain(spark, base_dir)
+    return insights.order_web_attribution(ch.fact, ch.web_events)
+
+
+def regional_market_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    ch = _chain(spark, base_dir)
+    return insights.regional_market_coverage(ch.fact, ch.customers, silver.clean_locations(ch.raw.ref_locations, enforce=False))
+
+
+def recommend_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to ten new products per customer; the purchases are written first, as similarities and
+    scores both read them."""
+    fact = _chain(spark, base_dir).fact.select("customer_id", "product_id", "product_status").distinct()
+    return written(recommend.recommend_products(written(fact)))
+
+
+def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    ch = _chain(spark, base_dir)
+    return written(history.customer_history(ch.customers, ch.segments, ch.statuses))
+
+
+def segment_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.segment_customers(written(customer_recency_frequency_value(spark, base_dir)))
+
+
+def predict_customer_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    return written(customers.predict_customer_churn(_chain(spark, base_dir).fact))
+
+
+def forecast_next_90_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return written(horizon.forecast_next_90_days(_chain(spark, base_dir).overview))
+
+
 # orchestration and landing
 def nightly_sales_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_refresh(spark, base_dir)
 
 
+def incremental_sales_refresh(spark: SparkSession, base_dir: str, first_run_before: date = date(2026, 1, 1)) -> DataFrame:
+    """The sales fact after an initial load of the files landed before a day and a catch-up with
+    the rest, in a new store of published tables."""
+    store = SalesStore(spark, new_folder(spark, "sales-store"))
+    store.bring_up_to_date(base_dir, landed_before=first_run_before, lines_may_wait=True)
+    store.bring_up_to_date(base_dir)
+    return store.read("fact_sales")
+
+
 def route_landing_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route every file the raw feeds were landed from: its name, arrival time,
     accepted dataset and target path, or the rejected path and reason."""

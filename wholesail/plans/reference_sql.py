@@ -9,7 +9,6 @@ patterns.
 
 from __future__ import annotations
 
-from wholesail.plans.silver import DISTRICT_REGIONS
 from wholesail.sources.tables import FEED_DOMAINS
 
 # Date formats as (strptime format, full-match pattern), in the order tried.
@@ -892,13 +891,10 @@ SELECT * FROM (SELECT
 FROM clean_suppliers) UNPIVOT (violations FOR rule_name IN (status_domain, sync_not_future))
 """
 
-_REGION_CASE = "CASE district " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in DISTRICT_REGIONS.items()) + " END"
 CLEAN_LOCATIONS = f"""
-SELECT district || '|' || city AS location_id, city, district, COALESCE({_REGION_CASE}, district) AS region,
-  CAST(NULL AS DATE) AS load_date, CAST(NULL AS TIMESTAMP) AS ingestion_timestamp,
-  CAST(NULL AS VARCHAR) AS source_file
-FROM (SELECT DISTINCT {clean('city')} AS city, {clean('district')} AS district FROM crm_customers)
-WHERE city IS NOT NULL AND district IS NOT NULL
+SELECT DISTINCT {clean('location_id')} AS location_id, {clean('city')} AS city, {clean('district')} AS district,
+  {clean('region')} AS region, load_date, CAST(ingestion_timestamp AS TIMESTAMP) AS ingestion_timestamp, source_file
+FROM ref_locations
 """
 
 LOCATION_RULES = """

@@ -3,8 +3,9 @@
 Each step reads the tables the previous steps wrote (not their plans), so
 lineage is cut at every layer and a lost executor only costs the running
 step. Every table is written to a new directory, checked there, and only
-then published (registered and used by later steps), so a failed gate never
-exposes bad data.
+then used by later steps, so a failed gate never
+exposes bad data. After the last step every table is registered in the
+catalog under a fixed name, its layer and its own name joined by ``_``.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from wholesail.plans import contracts as C
 from wholesail.plans import gold, quality, silver
 from wholesail.plans.gates import GateError
 from wholesail.session import ensure_checkpoint_dir
-from wholesail.sources.sinks import write_clustered
+from wholesail.sources.sinks import register_table, write_clustered
 from wholesail.sources.tables import RawTables
 
 
-def _gate_rows(df: DataFrame, table: str, key=(), required=(), nonempty=True) -> int:
+def gate_rows(df: DataFrame, table: str, key=(), required=(), nonempty=True) -> int:
     """One fused aggregate over a written table: rows, NULLs in required columns
     and surplus key rows. Raises ``GateError`` on a breach."""
     aggs = [F.count(F.lit(1)).alias("rows")]
@@ -43,7 +44,7 @@ def _gate_rows(df: DataFrame, table: str, key=(), required=(), nonempty=True) ->
     return r["rows"]
 
 
-def _reconcile(source: DataFrame, target: DataFrame, measures, name: str) -> None:
+def reconcile(source: DataFrame, target: DataFrame, measures, name: str) -> None:
     cols = {m: F.col(m) for m in measures}
     failed = quality.reconcile_measures(name, source, target, cols).where(F.col("status") != "PASS").collect()
     if failed:
@@ -66,7 +67,7 @@ class Refresh:
         started = time.time()
         path = write_clustered(df, os.path.join(self.root, layer, name), cluster_by)
         written = self.spark.read.parquet(path)
-        rows = _gate_rows(written, f"{layer}.{name}", key, required)
+        rows = gate_rows(written, f"{layer}.{name}", key, required)
         if check is not None:
             check(written)
         self.tables[name] = written
@@ -116,7 +117,7 @@ class Refresh:
             # One aggregate per side: equal line_count totals mean equal row counts,
             # so this also proves every line with a product reached the fact.
             recomputed = expected.select(*[v.alias(k) for k, v in quality.line_measures().items()])
-            _reconcile(recomputed, fact, ADDITIVE_MEASURES, "lines_vs_fact")
+            reconcile(recomputed, fact, ADDITIVE_MEASURES, "lines_vs_fact")
 
         fact = self.publish("gold", "fact_sales", gold.fact_sales(lines, t["orders_customers"], t["products"],
                                                                   t["channels"], t["calendar"]),
@@ -132,7 +133,10 @@ class Refresh:
             ("sales_overview", gold.sales_overview, gold.OVERVIEW_KEYS, ADDITIVE_MEASURES),
         ):
             self.publish("gold", name, build(fact), keys, key=keys,
-                         check=lambda df, m=measures, n=name: _reconcile(fact, df, m, f"fact_vs_{n}"))
+                         check=lambda df, m=measures, n=name: reconcile(fact, df, m, f"fact_vs_{n}"))
+        for _, layer, name, _, path, status, _ in self.log:
+            if status == "PASS":
+                register_table(self.spark, f"{layer}_{name}", path)
         return self.report()
 
     def report(self) -> DataFrame:

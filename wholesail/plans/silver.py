@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wholesail.functions.numeric import MONEY
-from wholesail.functions.text import clean_string
 from wholesail.operators.relational import enrich_left
 from wholesail.operators.window import dedup_latest, dedup_most_complete
 from wholesail.plans import contracts as C
@@ -178,37 +177,6 @@ def clean_web_events(raw: DataFrame, enforce: bool = True) -> DataFrame:
     return fail_rows(out, {"event_type_domain": web_event_rules()["event_type_domain"]}, "silver web events")
 
 
-# Region of each Portuguese district and autonomous region, district -> region.
-DISTRICT_REGIONS = {
-    "Aveiro": "Centro", "Beja": "Alentejo", "Braga": "Norte", "Bragança": "Norte", "Castelo Branco": "Centro",
-    "Coimbra": "Centro", "Évora": "Alentejo", "Faro": "Algarve", "Guarda": "Centro", "Leiria": "Centro",
-    "Lisboa": "Lisboa", "Portalegre": "Alentejo", "Porto": "Norte", "Santarém": "Centro", "Setúbal": "Lisboa",
-    "Viana do Castelo": "Norte", "Vila Real": "Norte", "Viseu": "Centro", "Açores": "Açores", "Madeira": "Madeira",
-}
-
-
-def locations_from_customers(customers: DataFrame) -> DataFrame:
-    """A locations list derived from the customers' cities and districts.
-
-    The landed tables carry no locations feed; this gives ``clean_locations``
-    its input from the data: one row per distinct (city, district), an id built
-    from both, and the district's region. A district outside the table keeps
-    its own name as region, for the region rule to report.
-    """
-    places = customers.select(clean_string("city").alias("city"), clean_string("district").alias("district"))
-    places = places.where(F.col("city").isNotNull() & F.col("district").isNotNull()).distinct()
-    regions = F.create_map(*[F.lit(x) for kv in DISTRICT_REGIONS.items() for x in kv])
-    return places.select(
-        F.concat_ws("|", "district", "city").alias("location_id"),
-        "city",
-        "district",
-        F.coalesce(F.element_at(regions, F.col("district")), F.col("district")).alias("region"),
-        F.lit(None).cast("date").alias("load_date"),
-        F.lit(None).cast("timestamp").alias("ingestion_timestamp"),
-        F.lit(None).cast("string").alias("source_file"),
-    )
-
-
 def clean_locations(raw: DataFrame, enforce: bool = True) -> DataFrame:
     """Locations reference list: four required columns and a unique id. The region
     domain is reported by ``location_rules``, not enforced here."""
@@ -251,16 +219,21 @@ def crm_lookup(customers: DataFrame, segments: DataFrame, statuses: DataFrame, e
 
 def integrate_orders_customers(orders: DataFrame, customers: DataFrame, segments: DataFrame,
                                statuses: DataFrame, enforce: bool = True) -> DataFrame:
-    """One row per order with the fullest header copy and the customer's CRM attributes.
+    """One row per order with the fullest header copy and the customer's CRM attributes."""
+    return with_customers(unique_orders(orders), crm_lookup(customers, segments, statuses, enforce))
+
+
+def with_customers(headers: DataFrame, crm: DataFrame) -> DataFrame:
+    """Order headers with the attributes that ``crm_lookup`` has for their customers.
 
     One many-to-one left join on customer_id; unmatched customers read NULL. The lookup is
     rebalanced after its aggregation, so that when it is too large to broadcast, both sides
     of the join are plain shuffles and Spark can split the orders of a very large customer.
     """
-    base = unique_orders(orders).select(
+    base = headers.select(
         "order_id", "order_date", "customer_id", "channel_id", "salesperson_id", "delivery_city",
         "order_status", "delivery_days", "order_note", "last_editor")
-    out = enrich_left(base, crm_lookup(customers, segments, statuses, enforce).hint("rebalance"), "customer_id")
+    out = enrich_left(base, crm.hint("rebalance"), "customer_id")
     return out.select(
         "order_id", "order_date", "customer_id", "channel_id", "salesperson_id", "delivery_city",
         "order_status", "delivery_days", "order_note", "last_editor", "customer_name", "customer_type",

@@ -9,10 +9,11 @@ is assumed; there is no transaction log.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _version_path(target: str) -> str:
@@ -65,6 +66,21 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
 
+def register_parts(spark: SparkSession, name: str, version: str, schema: StructType, parts: Mapping[str, str]) -> None:
+    """Point the view ``name`` at a table whose partitions lie in different folders.
+
+    ``parts`` maps each value of the partition column ``part`` to its folder. The table is
+    created as ``<name>_<version>`` first and the view switched to it in one statement, so
+    readers see either all old or all new partitions."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema if f.name != "part")
+    table = f"{name}_{version}"
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} ({columns}, part STRING) USING parquet PARTITIONED BY (part) "
+                  f"LOCATION '{next(iter(parts.values())).rsplit('/', 1)[0]}'")
+        spark.sql(f"ALTER TABLE {table} ADD " + " ".join(f"PARTITION (part='{p}') LOCATION '{path}'" for p, path in sorted(parts.items())))
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
+
+
 def table_detail(spark: SparkSession, path: str) -> DataFrame:
     """Format, file count and bytes of a Parquet table, from file metadata."""
     files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size").distinct()

@@ -18,6 +18,7 @@ RAW_FEEDS = (
     "erp_suppliers",
     "ref_channels",
     "ref_calendar",
+    "ref_locations",
     "weather_daily",
     "web_event_logs",
 )
@@ -27,7 +28,7 @@ RAW_FEEDS = (
 FEED_DOMAINS = {
     "crm_customers": "crm", "crm_segments": "crm", "crm_statuses": "crm",
     "erp_orders": "erp", "erp_order_lines": "erp", "erp_products": "erp", "erp_salespersons": "erp",
-    "erp_suppliers": "erp", "ref_channels": "reference", "ref_calendar": "reference",
+    "erp_suppliers": "erp", "ref_channels": "reference", "ref_calendar": "reference", "ref_locations": "reference",
     "weather_daily": "weather_api", "web_event_logs": "web",
 }
 
