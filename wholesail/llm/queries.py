@@ -6,9 +6,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wholesail.llm.alignment import align_tokens
 from wholesail.llm.bpe import decode_documents, encode_documents
 from wholesail.llm.embedding_dedup import similar_vectors
+from wholesail.llm.fill_middle import fill_in_middle, restored
 from wholesail.llm.language import identify_language, train_on
+from wholesail.llm.line_dedup import drop_common_lines
 from wholesail.llm.nearest import nearest_neighbours
 from wholesail.llm.packing import pack_documents
 from wholesail.llm.secrets import KINDS, count_spans, with_secret_spans, written_spans
@@ -94,3 +97,25 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur elsewhere."""
     return remove_repeats(table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary match in every document."""
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    found = align_tokens(table(spark, folder, "documents"), read_definition(tokenizer_path("byte_bpe_50k.json")), model)
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the long lines that stand in five or more."""
+    return drop_common_lines(table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the text restored from it."""
+    made = fill_in_middle(table(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(restored().cast("binary"), 256).alias("restored_sha256"))

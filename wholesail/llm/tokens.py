@@ -91,13 +91,15 @@ def token_bytes(definition: str) -> dict[int, bytes]:
     return {i: bytes(map(back.__getitem__, token)) for token, i in spec["model"]["vocab"].items() if i not in special}
 
 
-def rank_encoder(definition: str) -> Callable[[str], np.ndarray]:
+def rank_encoder(definition: str, specials: bool = True) -> Callable[[str], np.ndarray]:
     """Encodes whole texts with a byte-level vocabulary whose ids follow its merge order;
-    the same ids as the tokenizers library gives, several times faster."""
+    the same ids as the tokenizers library gives, several times faster. Without ``specials``
+    the strings of special tokens are ordinary text."""
     encoding = tiktoken.Encoding(
         "ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks={b: i for i, b in token_bytes(definition).items()},
         special_tokens={t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]})
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    allowed = "all" if specials else set()
+    return lambda text: encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
 
 
 def library_encoder(definition: str) -> ChunkedEncoder:
