@@ -24,9 +24,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from wholesail.llm.tokens import BYTE_LEVEL_PATTERN, CACHE_CHUNKS, ChunkedEncoder, byte_letters, small_batches, token_bytes, unmarked
+from wholesail.llm.tokens import BYTE_LEVEL_PATTERN, ChunkedEncoder, byte_letters, small_batches, token_bytes, unmarked
 
 NEVER = float("inf")
+# Entries that each cache of a Python worker holds at most between batches: some 30 MB.
+CACHED = 150_000
 
 
 class PrefixEncoder:
@@ -123,8 +125,10 @@ def prefix_encoder(definition: str) -> ChunkedEncoder:
         return b"".join(joined)
 
     def add(new: list[str], known: dict[str, bytes]) -> None:
-        if len(known_pieces) > CACHE_CHUNKS:
+        if len(known_pieces) > CACHED:
             known_pieces.clear()
+        if len(encoder.known_pairs) > CACHED:
+            encoder.known_pairs.clear()
         for chunk in new:
             known[chunk] = ids(unmarked(chunk))
 
@@ -132,7 +136,7 @@ def prefix_encoder(definition: str) -> ChunkedEncoder:
         parts = any_special.split(text) if specials else [text]
         return b"".join(struct.pack("<I", specials[part]) if part in specials else ids(part) for part in parts)
 
-    return ChunkedEncoder(add, whole, specials, keeps_space=True)
+    return ChunkedEncoder(add, whole, specials, keeps_space=True, cached_chunks=CACHED)
 
 
 @lru_cache(maxsize=2)

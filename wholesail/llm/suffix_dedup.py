@@ -7,11 +7,11 @@ else hold no repeats; where all blocks of an anchor are equal, all their strings
 anchors with different blocks need a closer look: their distinct blocks are cut into cells
 aligned to the anchor, a suffix array over the cells brings equal stretches together, and the
 bytes around the cells decide each string. Anchors with more distinct blocks than one task
-should hold are taken apart first: neighbouring strings of a block form a part, known by the
-bytes that they all hold. Most parts are either unique or copies of one another; only in parts
-that differ at the edge of a shared passage are single strings counted.
+should hold are taken apart first: neighbouring strings of a block form a run, known by the
+bytes that they all hold. Most runs are either unique or copies of one another; only runs that
+differ, at the edge of a shared passage, are cut further.
 
-Grams, blocks, parts and strings are compared by 64-bit hashes.
+Grams, blocks and runs are compared by 64-bit hashes.
 
 Defined results: a null text is empty; matches never cross documents; a string that overlaps
 its own other occurrence counts as repeated; an empty table gives no rows; columns other than
@@ -20,7 +20,7 @@ the id and the text are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,8 @@ GRAM = 32
 CELL = 16
 CELLS = (LENGTH - CELL + 1) // CELL
 LARGE_ANCHOR = 800
-PART = 13  # an anchor has 13 x 13 places in a string
+PLACES = LENGTH - GRAM + 1  # of an anchor in a string
+RUNS = (16, 4, 1)
 PLACE_BITS = np.uint64((1 << 26) - 1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BYTE_HASHES = np.random.default_rng(3).integers(0, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -158,57 +159,50 @@ def look_closer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(spans, pa.list_(pa.int32()))], ["gram", "block", "spans"])
 
 
-def parts_of(strings: int, anchor: int) -> Iterator[tuple[int, int, int]]:
-    """First string, end, and start of the bytes held by all strings, for each part of a block.
-    Parts are counted from the anchor, so equal strings lie in equal parts."""
-    for place in range(anchor, anchor - (LENGTH - GRAM + 1), -PART):
-        first, end = max(0, place - PART + 1), min(strings, place + 1)
-        if first < end:
-            yield first, end, place
-
-
-def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The parts of each block, by hashes of the bytes all their strings hold and of the whole."""
-    for batch in small_batches(batches):
-        rows = []
-        for i, (content, strings, anchor) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("content", "n", "anchor")), strict=True)):
-            rows += [(i, first, end, xxhash.xxh3_64_intdigest(content[core : core + LENGTH - PART + 1]),
-                      xxhash.xxh3_64_intdigest(content[first : end + LENGTH - 1]))
-                     for first, end, core in parts_of(strings, anchor)]
-        of, first, end, core, part = np.array(rows, np.uint64).reshape(-1, 5).T.copy().view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(batch.column(c).to_numpy()[of]) for c in ("gram", "block", "copies")]
-            + [pa.array(first, pa.int32()), pa.array(end, pa.int32()), pa.array(core), pa.array(part)],
-            ["gram", "block", "copies", "first", "end", "core", "part"])
-
-
-def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The strings of the parts named in ``parts`` by their hashes."""
-    for batch in small_batches(batches):
-        places = [np.concatenate([np.arange(p["first"], p["end"]) for p in parts]) for parts in batch.column("parts").to_pylist()]
-        hashes = [string_hashes(np.frombuffer(c, np.uint8), LENGTH).view(np.int64)[at]
-                  for c, at in zip(batch.column("content").to_pylist(), places, strict=True)]
-        n = [len(at) for at in places]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(batch.column(c).to_numpy(), n)) for c in ("gram", "block", "copies")]
-            + [pa.array(np.concatenate(places), pa.int32()), pa.array(np.concatenate(hashes))],
-            ["gram", "block", "copies", "at", "string"])
-
-
-def spans_in_parts(contents: DataFrame) -> DataFrame:
+def take_apart(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cuts blocks into runs of ``size`` neighbouring strings, counted from the anchor, so that equal
+    strings lie in equal runs. Each run is known by the bytes that all its strings hold and by all
+    its bytes. Blocks are cut whole, or where ``runs`` names the four times longer runs to cut."""
+
+    def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        every = range(-(-PLACES // size))
+        for batch in small_batches(batches):
+            rows = []
+            for i, (content, strings, anchor, runs) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("content", "n", "anchor", "runs")), strict=True)):
+                for run in every if runs is None else (4 * r + k for r in runs for k in range(4)):
+                    last = anchor - run * size
+                    first, end = max(0, last - size + 1), min(strings, last + 1)
+                    if first < end:
+                        rows.append((i, run, first, end, xxhash.xxh3_64_intdigest(content[last : last + LENGTH - size + 1]),
+                                     xxhash.xxh3_64_intdigest(content[first : end + LENGTH - 1])))
+            of, run, first, end, core, whole = np.array(rows, np.uint64).reshape(-1, 6).T.copy().view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(batch.column(c).to_numpy()[of]) for c in ("gram", "block", "copies")]
+                + [pa.array(c, pa.int32()) for c in (run, first, end)] + [pa.array(core), pa.array(whole)],
+                ["gram", "block", "copies", "run", "first", "end", "core", "whole"])
+
+    return cut_runs
+
+
+def spans_in_runs(contents: DataFrame) -> DataFrame:
     """``spans`` of repeated strings in each distinct block (``gram``, ``block``), however many
-    blocks share an anchor. A block with copies counts as often as it occurs."""
-    parts = written(contents.mapInArrow(take_apart, "gram long, block long, copies long, first int, end int, core long, part long"))
-    cores = written(parts.groupBy("core").agg(F.sum("copies").alias("n"), F.min("part").alias("a"), F.max("part").alias("b"))
-                    .where("n > 1").select("core", (F.col("a") != F.col("b")).alias("differ")))
-    shared = written(parts.join(cores, "core").select("gram", "block", "first", "end", "differ"))
-    edges = shared.where("differ").groupBy("gram", "block").agg(F.collect_list(F.struct("first", "end")).alias("parts"))
-    strings = written(contents.join(edges, ["gram", "block"])
-                      .mapInArrow(hash_strings, "gram long, block long, copies long, at int, string long"))
-    again = written(strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string"))
-    single = strings.join(again, "string").select("gram", "block", F.array("at", F.col("at") + 1).alias("span"))
-    whole = shared.where("not differ").select("gram", "block", F.array("first", "end").alias("span"))
-    return whole.union(single).groupBy("gram", "block").agg(F.flatten(F.collect_list("span")).alias("spans"))
+    blocks share an anchor. A block with copies counts as often as it occurs.
+
+    A run whose common bytes occur once holds no repeats; where all runs with the same common
+    bytes are equal, all their strings repeat. Only runs at the edge of a shared passage are
+    neither: they are cut in four, down to single strings, so each copy of a passage costs a few
+    rows a step."""
+    todo, found = contents.withColumn("runs", F.lit(None).cast("array<int>")), None
+    for size in RUNS:
+        runs = written(todo.mapInArrow(take_apart(size), "gram long, block long, copies long, run int, first int, end int, core long, whole long"))
+        cores = written(runs.groupBy("core").agg(F.sum("copies").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
+                        .where("n > 1").select("core", (F.col("a") != F.col("b")).alias("differ")))
+        shared = written(runs.join(cores, "core").select("gram", "block", "run", "first", "end", "differ"))
+        repeated = shared.where("not differ").select("gram", "block", F.array("first", "end").alias("span"))
+        found = repeated if found is None else found.union(repeated)
+        edges = shared.where("differ").groupBy("gram", "block").agg(F.collect_list("run").alias("runs"))
+        todo = contents.join(edges, ["gram", "block"])
+    return found.groupBy("gram", "block").agg(F.flatten(F.collect_list("span")).alias("spans"))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -232,7 +226,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     large = written(contents.groupBy("gram").count().where(F.col("count") > LARGE_ANCHOR).select("gram"))
     near = (contents.join(large, "gram", "left_anti").repartition("gram").sortWithinPartitions("gram")
             .mapInArrow(look_closer, "gram long, block long, spans array<int>"))
-    far = spans_in_parts(contents.join(large, "gram", "left_semi"))
+    far = spans_in_runs(contents.join(large, "gram", "left_semi"))
     spans = written(near.union(far).where(F.size("spans") > 0))
     pairs = F.transform(F.sequence(F.lit(0), (F.size("spans") / 2).cast("int") - 1), lambda i: F.struct(
         F.get("spans", 2 * i).alias("a"), F.get("spans", 2 * i + 1).alias("b")))

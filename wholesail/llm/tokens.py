@@ -51,15 +51,16 @@ class ChunkedEncoder:
     hold a special token's string or a null character go to ``encode_whole``."""
 
     def __init__(self, add_chunks: Callable[[list[str], dict[str, bytes]], None],
-                 encode_whole: Callable[[str], bytes], specials: Iterable[str], keeps_space: bool):
-        self.add_chunks, self.encode_whole = add_chunks, encode_whole
+                 encode_whole: Callable[[str], bytes], specials: Iterable[str], keeps_space: bool,
+                 cached_chunks: int = CACHE_CHUNKS):
+        self.add_chunks, self.encode_whole, self.cached_chunks = add_chunks, encode_whole, cached_chunks
         self.specials, self.keeps_space = ("\0", *specials), keeps_space
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids per text; a null text has none."""
         split = [None if t and any(s in t for s in self.specials) else self._chunks(t or "") for t in texts]
-        if len(self.known) > CACHE_CHUNKS:
+        if len(self.known) > self.cached_chunks:
             self.known.clear()
         new = list({c for chunks in split if chunks for c in chunks}.difference(self.known))
         self.add_chunks(new, self.known)
