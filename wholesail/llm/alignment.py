@@ -31,7 +31,7 @@ from wholesail.llm.tokens import rank_encoder, token_bytes
 from wholesail.session import written
 
 PIECE = 1 << 14
-BATCH_CHARS = 1 << 21
+BATCH_CHARS = 1 << 19
 PAIR_BITS = np.int64(32)
 
 
@@ -75,14 +75,15 @@ class TokenizerPair:
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.encode_b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         own = token_bytes(definition) | {t["id"]: t["content"].encode() for t in json.loads(definition)["added_tokens"]}
         self.lengths = [np.array([len(own.get(i, b"")) for i in range(max(own) + 1)]), np.array([len(p) for p in self.bytes_b])]
+        self.kinds = [np.min_scalar_type(len(n) - 1) for n in self.lengths]  # the smallest that hold all ids
 
     def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of each text by both tokenizers; none where either doesn't keep the text's bytes."""
-        none, a, b = np.zeros(0, np.int32), [], []
+        a, b = [], []
         for text, ids in zip(texts, self.encode_b.encode([t or "" for t in texts], num_threads=1), strict=True):
             kept = text and b"".join(map(self.bytes_b.__getitem__, ids)) == (" " + text).encode()
-            a.append(self.encode_a(" " + text).astype(np.int32) if kept else none)
-            b.append(np.array(ids, np.int32) if kept else none)
+            a.append((self.encode_a(" " + text) if kept else np.zeros(0)).astype(self.kinds[0]))
+            b.append(np.array(ids if kept else [], self.kinds[1]))
         return a, b
 
 
@@ -181,7 +182,7 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, id_col: str = "
 
 def aligned_batch(pair: TokenizerPair, row: dict[str, pa.Scalar]) -> pa.RecordBatch:
     """The documents of a batch, one row each."""
-    a, b = (np.frombuffer(row[side].as_py(), np.int32) for side in "ab")
+    a, b = (np.frombuffer(row[side].as_buffer(), kind) for side, kind in zip("ab", pair.kinds, strict=True))
     n_a, n_b = (row[n].values.to_numpy() for n in ("n_a", "n_b"))
     at_a, at_b, pairs = links_of(pair, a, b)
     text, ends = written_groups(a, b, at_a, at_b)
