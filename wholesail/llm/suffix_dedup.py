@@ -37,7 +37,7 @@ LENGTH = 200
 GRAM = 32
 CELL = 16
 CELLS = (LENGTH - CELL + 1) // CELL
-LARGE_ANCHOR = 800
+LARGE_ANCHOR = 20_000  # distinct blocks of some 7 MB, a few seconds of one task
 PLACES = LENGTH - GRAM + 1  # of an anchor in a string
 RUNS = (16, 4, 1)
 PLACE_BITS = np.uint64((1 << 26) - 1)
