@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -153,7 +154,7 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, id_col: str = "
             a, b = (np.concatenate(side) for side in sides)
             pairs, times = np.unique(links_of(pair, a, b)[2], return_counts=True)
             row = {"batch": (TaskContext.get().partitionId() << 32) + number, "ids": ids,
-                   "n_a": [len(x) for x in sides[0]], "n_b": [len(x) for x in sides[1]], "a": a.tobytes(), "b": b.tobytes(),
+                   "n_a": [len(x) for x in sides[0]], "n_b": [len(x) for x in sides[1]], "a": zstandard.compress(a.tobytes()), "b": zstandard.compress(b.tobytes()),
                    "pairs": pairs, "times": times}
             yield pa.RecordBatch.from_pylist([row], encoded_schema)
 
@@ -182,7 +183,7 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, id_col: str = "
 
 def aligned_batch(pair: TokenizerPair, row: dict[str, pa.Scalar]) -> pa.RecordBatch:
     """The documents of a batch, one row each."""
-    a, b = (np.frombuffer(row[side].as_buffer(), kind) for side, kind in zip("ab", pair.kinds, strict=True))
+    a, b = (np.frombuffer(zstandard.decompress(row[side].as_buffer()), kind) for side, kind in zip("ab", pair.kinds, strict=True))
     n_a, n_b = (row[n].values.to_numpy() for n in ("n_a", "n_b"))
     at_a, at_b, pairs = links_of(pair, a, b)
     text, ends = written_groups(a, b, at_a, at_b)
