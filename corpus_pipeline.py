@@ -22,8 +22,11 @@ LEAST_LANGUAGE_SCORE = 0.35
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; the rest have no letters or fit
-    no language."""
-    found = identify_language(docs, train_on(docs))
+    no language. Without any labelled document there is nothing to judge by, and all stay."""
+    net = train_on(docs)
+    if net is None:
+        return docs
+    found = identify_language(docs, net)
     rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE))
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 

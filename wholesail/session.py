@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -35,10 +36,12 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "whole
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, which every executor must be
-    able to reach. A fresh local folder is set only when none is configured
-    (single-machine runs and tests)."""
+    able to reach. On a single machine a fresh local folder is set when none is configured; on
+    a cluster that is an error, as each executor would write to its own disk."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wholesail-ckpt-"))
         path = spark.sparkContext.getCheckpointDir()
     return path
