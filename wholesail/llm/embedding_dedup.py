@@ -7,16 +7,19 @@ both keys tell, so links are counted without ever listing pairs. Equal vectors a
 with a number of copies. Buckets too large for one task are dealt out in blocks against
 blocks.
 
-With the default settings two vectors at the least cosine, 0.93, share a bucket of some table
-with probability 0.99, closer ones almost surely; no pair below it is ever linked.
+The number of projections in a key grows with the logarithm of the largest label's rows, so
+that unrelated vectors seldom meet however many there are, and the number of tables with it:
+two vectors at the least cosine share a bucket of some table with probability 0.99, closer ones
+almost surely. No pair below it is ever linked.
 
 Defined results: vectors that are null, zero or hold null or non-finite components, and those
-without a label, link with nothing; an empty table gives no rows; columns other than those
+without a label or of another length than most, link with nothing; an empty table gives no rows; columns other than those
 named are ignored.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,31 +28,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wholesail.llm.groups import connected_components, whole_groups
-from wholesail.llm.vectors import matrix, usable
+from wholesail.llm.vectors import matrix, of_usual_length, usable
 from wholesail.session import written
 
-TABLES = 10
-PROJECTIONS = 12
+LEAST_PROJECTIONS = 12
+MISSED = 0.01
 STEP = 4.0
 LARGE_BUCKET = 400
 
 
-def bucket_keys(unit: np.ndarray, seed: int = 11) -> np.ndarray:
+def same_step(cosine: float) -> float:
+    """The probability that a projection puts two unit vectors of this cosine in one step."""
+    width = STEP / math.sqrt(2 - 2 * cosine)
+    return math.erf(width / math.sqrt(2)) - math.sqrt(2 / math.pi) / width * (1 - math.exp(-(width**2) / 2))
+
+
+def key_shape(rows: int, least_cosine: float) -> tuple[int, int]:
+    """How many tables, and projections in a key, for ``rows`` vectors of one label: a bucket
+    holds no more than ``LARGE_BUCKET`` unrelated vectors on average."""
+    projections = max(LEAST_PROJECTIONS, math.ceil(math.log(max(rows, 1) / LARGE_BUCKET) / -math.log(same_step(0))))
+    tables = math.ceil(math.log(MISSED) / math.log1p(-(same_step(least_cosine) ** projections)))
+    return tables, projections
+
+
+def bucket_keys(unit: np.ndarray, tables: int, projections: int, seed: int = 11) -> np.ndarray:
     """A 64-bit bucket key per vector and table."""
     rng = np.random.default_rng(seed)
-    directions = rng.normal(size=(unit.shape[1], TABLES * PROJECTIONS))
-    shift = rng.uniform(0, STEP, TABLES * PROJECTIONS)
-    mix = rng.integers(1, 1 << 62, PROJECTIONS, dtype=np.int64) * 2 + 1
+    directions = rng.normal(size=(unit.shape[1], tables * projections))
+    shift = rng.uniform(0, STEP, tables * projections)
+    mix = rng.integers(1, 1 << 62, projections, dtype=np.int64) * 2 + 1
     steps = np.floor((unit @ directions + shift) / STEP).astype(np.int64)
     with np.errstate(over="ignore"):
-        return (steps.reshape(-1, TABLES, PROJECTIONS) * mix).sum(axis=2)
+        return (steps.reshape(-1, tables, projections) * mix).sum(axis=2)
 
 
-def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def with_keys(batches: Iterator[pa.RecordBatch], tables: int, projections: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
             x = matrix(batch.column("vector"))
-            keys = bucket_keys(x / np.linalg.norm(x, axis=1, keepdims=True))
+            keys = bucket_keys(x / np.linalg.norm(x, axis=1, keepdims=True), tables, projections)
             yield batch.append_column("keys", pa.array(list(keys), pa.list_(pa.int64())))
 
 
@@ -93,7 +110,10 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.93, id_col: str
     own = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
     valid = own.where(usable("vector") & F.col("label").isNotNull())
     classes = written(valid.groupBy("label", "vector").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")))
-    keyed = written(classes.mapInArrow(with_keys, f"{schema_of(classes)}, keys array<long>"))
+    classes = of_usual_length(classes, "vector")
+    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0]
+    shape = key_shape(largest or 0, least_cosine)
+    keyed = written(classes.mapInArrow(lambda b: with_keys(b, *shape), f"{schema_of(classes)}, keys array<long>"))
 
     buckets = keyed.select("label", F.posexplode("keys").alias("table", "key"))
     large = written(buckets.groupBy("label", "table", "key").count().where(F.col("count") > LARGE_BUCKET))

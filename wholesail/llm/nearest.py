@@ -10,7 +10,7 @@ cell would be nearer than those found with no more than the allowed probability.
 Queries meet the table in blocks against blocks, each holding a bounded number of rows.
 
 Defined results: vectors that are null, zero or hold null or non-finite components take no
-part; ties go to the smaller id; a query with fewer candidates gets them all; an empty table
+part, nor do those of another length than most; ties go to the smaller id; a query with fewer candidates gets them all; an empty table
 gives no rows; columns other than the id and the vector are ignored.
 """
 
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wholesail.llm.vectors import matrix, usable
+from wholesail.llm.vectors import matrix, of_usual_length, usable
 from wholesail.session import written
 
 DIMENSIONS = 8
@@ -100,6 +100,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     nearest other vectors found for each row that ``is_query`` marks."""
     valid = written(vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
                     .where(usable("vector")))
+    valid = of_usual_length(valid, "vector")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
     n, n_queries, largest = valid.agg(F.count("*"), F.coalesce(F.sum(F.col("asks").cast("int")), F.lit(0)), F.max(norm)).first()
     blocks, query_blocks = (max(1, -(-a // b)) for a, b in ((n, BLOCK_ROWS), (n_queries, BLOCK_QUERIES)))

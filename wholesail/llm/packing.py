@@ -8,7 +8,8 @@ same way. Spark then deals the pieces out to the planned places.
 The plan comes from bin completion: take the largest remaining length, enumerate the
 fillings of the room beside it that no other filling dominates, branch over them, and cut
 branches whose unavoidable waste can't beat the best plan so far. The first plan always
-takes the filling that fits best; it is the first incumbent.
+takes the filling that fits best; it is the first incumbent. Fillings are made one at a time,
+and plans that stray least from the best fits are tried first.
 
 Defined results: a null or empty text is a document of one end token; equal lengths are
 dealt in the order of the scan; an empty table gives no rows; columns other than the id
@@ -17,9 +18,10 @@ and the text are ignored.
 
 from __future__ import annotations
 
+import heapq
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +33,8 @@ from pyspark.sql import functions as F
 from wholesail.llm.tokens import rank_encoder, small_batches
 from wholesail.session import written
 
-MAX_NODES = 1_000
+MAX_NODES = 10_000
+FIRST_FITS = 4
 
 PIECES = """doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"""
 
@@ -43,7 +46,7 @@ class Filling:
     times: int
 
 
-def completions(counts: np.ndarray, room: int, width: int) -> list[tuple[int, ...]]:
+def best_fits(counts: np.ndarray, room: int, width: int) -> list[tuple[int, ...]]:
     """Up to ``width`` undominated fillings of ``room`` with available lengths, least waste
     first. Each extends a run of the largest lengths that fit by the best last one or two."""
     left, taken, found = counts.copy(), (), {}
@@ -93,56 +96,116 @@ def dominates(a: tuple[int, ...], b: tuple[int, ...]) -> bool:
     return True
 
 
+def is_dominated(filling: tuple[int, ...], waste: int, counts: np.ndarray) -> bool:
+    """Whether a piece left out could take the place of none, one or several of those in
+    ``filling``, no smaller than they are together, and still fit."""
+    single = several = 0  # bit s: some one piece, or some two or more together, have length s
+    for length in filling:
+        several |= (several | single) << length
+        single |= 1 << length
+    left = counts[: sum(filling) + waste + 1].copy()
+    for length, n in Counter(filling).items():
+        left[length] -= n
+    for length in map(int, np.flatnonzero(left)):
+        reach = ((1 << (waste + 1)) - 1) << max(0, length - waste) & ((1 << (length + 1)) - 1)
+        if length <= waste or several & reach or single & reach & ~(1 << length):
+            return True
+    return False
+
+
+def all_fillings(counts: np.ndarray, room: int, spare: Callable[[], int]) -> Iterator[tuple[int, ...] | None]:
+    """Every undominated filling of ``room`` that wastes no more than ``spare()``, the best fits
+    first. None stands for a combination left out, so that a search can count its steps."""
+    first = best_fits(counts, room, FIRST_FITS) or [()]
+    yield from first
+    lengths = [int(x) for x in np.flatnonzero(counts[: room + 1])[::-1]]
+
+    def combine(at: int, room: int) -> Iterator[tuple[tuple[int, ...], int]]:
+        ended = True
+        for i in range(at, len(lengths)):
+            length = lengths[i]
+            for times in range(min(int(counts[length]), room // length), 0, -1):
+                ended = False
+                for rest, waste in combine(i + 1, room - times * length):
+                    yield (length,) * times + rest, waste
+        if ended:
+            yield (), room
+
+    for filling, waste in combine(0, room):
+        fits = waste <= spare() and filling not in first and not is_dominated(filling, waste, counts)
+        yield filling if fits else None
+
+
 def fewest_sequences(counts: np.ndarray, capacity: int) -> int:
     """A lower bound: lengths over half the capacity need a sequence each, and what can't
     fit beside the largest of them adds its volume."""
-    lengths = np.arange(len(counts))
-    volume = np.cumsum(counts * lengths)
-    pieces = np.cumsum(counts)
+    volume, pieces = np.cumsum(counts * np.arange(len(counts))), np.cumsum(counts)
     half = capacity // 2
-    best = -(-int(volume[-1]) // capacity)
-    for low in range(half + 1):
-        alone = pieces[-1] - pieces[capacity - low]
-        large = pieces[capacity - low] - pieces[half]
-        spare = large * capacity - (volume[capacity - low] - volume[half])
-        small = volume[half] - (volume[low - 1] if low else 0)
-        best = max(best, int(alone + large + max(0, -(-(small - spare) // capacity))))
-    return best
-
-
-def plan_sequences(lengths: dict[int, int], capacity: int, width: int = 4, max_nodes: int = MAX_NODES) -> list[Filling]:
-    """Fillings that place every piece, for a histogram of piece lengths. Optimal when the
-    search ends within ``max_nodes``; else the best plan found, still placing every piece."""
+    low = np.arange(half + 1)
+    large = pieces[capacity - low] - pieces[half]
+    spare = large * capacity - (volume[capacity - low] - volume[half])
+    small = volume[half] - np.where(low > 0, volume[low - 1], 0)
+    beside = pieces[-1] - pieces[half] + np.maximum(0, -(-(small - spare) // capacity))
+    return int(max(-(-volume[-1] // capacity), beside.max()))
+
+
+def plan_sequences(lengths: dict[int, int], capacity: int, max_nodes: int = MAX_NODES) -> list[Filling]:
+    """Fillings that place every piece, for a histogram of piece lengths. They are as few as can
+    be if the search ends by itself or meets the lower bound; after ``max_nodes`` steps it
+    returns the best plan found, which still places every piece."""
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in lengths.items():
         counts[length] = n
+    if not counts.any():
+        return []
+    sizes = np.arange(capacity + 1)
     best: list[Filling] = []
     fewest, bound = None, fewest_sequences(counts, capacity)
-    stack: list[tuple[np.ndarray, int, tuple | None]] = [(counts, 0, None)]
-    nodes = 0
-    while stack and (fewest is None or (nodes < max_nodes and fewest > bound)):
-        left, used, path = stack.pop()
-        nodes += 1
-        if fewest is not None and used + -(-int(left @ np.arange(capacity + 1)) // capacity) >= fewest:
-            continue
-        if not left.any():
-            fewest, best = used, []
-            while path:
-                best.append(path[0])
-                path = path[1]
-            continue
-        largest = int(np.flatnonzero(left)[-1])
+
+    def branches(left: np.ndarray, used: int) -> Iterator[Filling | None]:
+        """The next fillings: as often as the pieces allow, and once."""
+        largest, volume = int(np.flatnonzero(left)[-1]), int(left @ sizes)
         beside = left.copy()
         beside[largest] -= 1
-        options = completions(beside, capacity - largest, width) or [()]
-        for option in reversed(options):
+
+        def spare() -> int:
+            return capacity if fewest is None else (fewest - 1 - used) * capacity - volume
+
+        for option in all_fillings(beside, capacity - largest, spare):
+            if option is None:
+                yield None
+                continue
             filling = (largest, *option)
-            need = Counter(filling)
-            times = int(min(left[x] // k for x, k in need.items()))
-            rest = left.copy()
-            for x, k in need.items():
-                rest[x] -= k * times
-            stack.append((rest, used + times, (Filling(filling, times), path)))
+            times = int(min(left[x] // k for x, k in Counter(filling).items()))
+            yield Filling(filling, times)
+            if times > 1:
+                yield Filling(filling, 1)
+
+    # Open nodes: steps away from the best fits, sequences left, order of arrival, the node.
+    open_nodes = [(0, 0, 0, counts, 0, None, branches(counts, 0))]
+    steps = 0
+    while open_nodes and (fewest is None or (steps < max_nodes and fewest > bound)):
+        strayed, depth, order, left, used, path, options = heapq.heappop(open_nodes)
+        steps += 1
+        if fewest is not None and used + fewest_sequences(left, capacity) >= fewest:
+            continue
+        option = next(options, False)
+        if option is False:
+            continue
+        heapq.heappush(open_nodes, (strayed + (option is not None), depth, order, left, used, path, options))
+        if option is None:
+            continue
+        rest = left.copy()
+        for x, k in Counter(option.lengths).items():
+            rest[x] -= k * option.times
+        now, taken = used + option.times, (option, path)
+        if rest.any():
+            heapq.heappush(open_nodes, (strayed, depth - 1, steps, rest, now, taken, branches(rest, now)))
+        elif fewest is None or now < fewest:
+            fewest, best = now, []
+            while taken:
+                best.append(taken[0])
+                taken = taken[1]
     return best[::-1]
 
 

@@ -14,8 +14,9 @@ differ, at the edge of a shared passage, are cut further.
 Grams, blocks and runs are compared by 64-bit hashes.
 
 Defined results: a null text is empty; matches never cross documents; a string that overlaps
-its own other occurrence counts as repeated; an empty table gives no rows; columns other than
-the id and the text are ignored.
+its own other occurrence counts as repeated; documents without an id, or with one that others
+have too, are documents of their own; an empty table gives no rows; columns other than the id
+and the text are ignored.
 """
 
 from __future__ import annotations
@@ -249,14 +250,17 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept = np.frombuffer(data, np.uint8)[~covered].tobytes() if starts else data
             rows.append((kept, len(data), len(data) - len(kept), len(spans_of(covered)) // 2))
         made = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.binary(), *[pa.int64()] * 3], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), *made], ["doc_id", "row", *names])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row"), *made], ["doc_id", "row", *names])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Per document: the bytes ``kept``, ``n_bytes`` of the text, ``n_removed`` of them, and
     ``n_spans``, the number of removed runs; ``row`` holds the columns named in ``carry``."""
-    row = F.struct(*(F.col(c) for c in carry if c != text_col), F.col(id_col).alias("id")).alias("row")
-    own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), row)
+    carried = [F.col(c) for c in carry if c != text_col]
+    row = F.struct(*carried) if carried else F.lit(None).cast("int")
+    # Rows of equal id and text share a key, as they lose the same passages.
+    own = docs.select(F.xxhash64(id_col, text_col).alias("doc_id"), F.col(id_col).cast("long").alias("id"),
+                      F.col(text_col).alias("text"), row.alias("row"))
     spans = (repeated_spans(own.select("doc_id", "text")).groupBy("doc_id")
              .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
     kind = own.schema["row"].dataType.simpleString()

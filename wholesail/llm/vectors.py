@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,11 @@ def usable(vector: str) -> Column:
     return F.coalesce(v.isNotNull() & ~infinite & F.exists(v, lambda x: x != 0), F.lit(False))
 
 
+def of_usual_length(vectors: DataFrame, vector: str) -> DataFrame:
+    """The rows whose vectors have as many components as most have."""
+    return vectors.where(F.size(vector) == vectors.agg(F.mode(F.size(vector), deterministic=True)).scalar())
+
+
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The vectors of a list column, all of one length, in double precision."""
     if isinstance(column, pa.ChunkedArray):
