@@ -82,7 +82,7 @@ def register_parts(spark: SparkSession, name: str, version: str, schema: StructT
 
 
 def table_detail(spark: SparkSession, path: str) -> DataFrame:
-    """Format, file count and bytes of a Parquet table, from file metadata."""
-    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size").distinct()
+    """Format, file count and bytes of a Parquet table. Lists its files without opening them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("length")
     return files.agg(F.lit("parquet").alias("format"), F.count(F.lit(1)).alias("num_files"),
-                     F.sum("file_size").alias("size_in_bytes"))
+                     F.sum("length").alias("size_in_bytes"))
