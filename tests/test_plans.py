@@ -1,4 +1,7 @@
+import re
+
 from wholesail.plans import jobs
+from wholesail.plans.chain import SalesChain, WrittenSalesChain
 
 
 def _plan(df):
@@ -17,13 +20,24 @@ def test_dedup_uses_partial_group_limit(spark, sf0001):
 
 
 def test_scan_prunes_columns(spark, sf0001):
-    df = jobs.missing_product_impact(spark, sf0001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "line_note" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan else True
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        read = re.findall("ReadSchema: struct<(.*?)>", _plan(jobs.missing_product_impact(spark, sf0001)))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert read and not any("line_note" in columns for columns in read)
 
 
-def test_dashboard_filter_is_pushed_into_scan(spark, sf0001):
-    # The period filter on the derived order date cannot reach the raw scan, but
-    # the NULL-product filter on order lines must stay above deduplication.
+def test_lines_are_deduplicated_before_those_without_product_go(spark, sf0001):
+    # A copy with a product must not replace a later one that lost it.
     plan = _plan(jobs.dashboard_kpis(spark, sf0001))
-    assert "Window" in plan
+    latest_copy = plan.index("Window [row_number() windowspecdefinition(line_id")
+    assert "isnotnull(product_id" in plan[:latest_copy]
+    assert "IsNotNull(product_id)" not in plan[latest_copy:].split("FileScan")[1]
+
+
+def test_written_chain_builds_its_large_tables_once(spark, sf0001):
+    kept = WrittenSalesChain(spark, sf0001, enforce=False)
+    assert "Exchange" not in _plan(kept.fact) and "Exchange" not in _plan(kept.overview)
+    built = SalesChain(spark, sf0001, enforce=False).fact
+    assert kept.fact.count() == built.count() > 0 and kept.fact.exceptAll(built).isEmpty()

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wholesail.plans import gold, silver
+from wholesail.session import written
 from wholesail.sources.tables import RawTables
 
 
@@ -136,3 +137,36 @@ class SalesChain:
     @cached_property
     def overview(self) -> DataFrame:
         return gold.sales_overview(self.fact)
+
+
+class WrittenSalesChain(SalesChain):
+    """The chain for jobs that read its large tables many times: each is written once, when first
+    asked for, and read back, so that no later step builds it again."""
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return written(super().orders)
+
+    @cached_property
+    def orders_standardized(self) -> DataFrame:
+        return self.orders
+
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        return written(super().order_lines)
+
+    @cached_property
+    def web_events(self) -> DataFrame:
+        return written(super().web_events)
+
+    @cached_property
+    def orders_customers(self) -> DataFrame:
+        return written(super().orders_customers)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return written(super().fact)
+
+    @cached_property
+    def overview(self) -> DataFrame:
+        return written(super().overview)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wholesail.operators.relational import active_on_date
 from wholesail.plans import analytics, customers, dashboard, forecast, gold, history, horizon, insights, profile, quality, recommend, recovery, rules, silver
 from wholesail.plans.audit import full_audit
-from wholesail.plans.chain import SalesChain
+from wholesail.plans.chain import SalesChain, WrittenSalesChain
 from wholesail.plans.gates import GateError
 from wholesail.plans.incremental import SalesStore
 from wholesail.plans.quality import check_rules
@@ -311,7 +311,7 @@ def check_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def data_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    report = _report_chain(spark, base_dir)
+    report = WrittenSalesChain(spark, base_dir, enforce=False)
     return full_audit(spark, base_dir, chain=report, unguarded=report)
 
 
