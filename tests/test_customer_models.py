@@ -23,6 +23,25 @@ def test_recommendations(spark, monkeypatch):
     assert got == {("rui", 1): ("r", round(pr + qr, 9)), ("eva", 1): ("q", round(pq, 9)), ("eva", 2): ("r", round(pr, 9))}
 
 
+def test_recommendations_leave_tasks_as_the_best_of_each_block(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "CUSTOMERS", 3)
+    monkeypatch.setattr(recommend, "CANDIDATES", 4)
+    bought = {f"c{i}": {f"p{j:02}" for j in range(15) if (i * 7 + j * j) % 5 < 2} for i in range(12)}
+    fact = spark.createDataFrame([(c, p, "Ativo") for c, ps in bought.items() for p in ps], "customer_id string, product_id string, product_status string")
+    sold = set().union(*bought.values())
+    buyers = {p: {c for c in bought if p in bought[c]} for p in sold}
+    want = {}
+    for c, own in bought.items():
+        scores = {p: round(sum(len(buyers[p] & buyers[q]) / math.sqrt(len(buyers[p]) * len(buyers[q])) for q in own), 9) for p in sold - own}
+        best = sorted((-score, p) for p, score in scores.items() if score > 0)[:2]
+        want |= {(c, rank): (p, -score) for rank, (score, p) in enumerate(best, 1)}
+    found = recommend.recommend_products(fact, most=2)
+    assert {(r.customer_id, r.rank): (r.product_id, r.score) for r in found.collect()} == want
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "sum(similarity" not in plan  # scores of all customers and products are never rows of their own
+    assert recommend.recommend_products(fact.withColumn("product_status", F.lit("Inativo"))).isEmpty()
+
+
 def test_history_has_no_gaps_and_keeps_equal_states_together(spark):
     def feed(columns, *rows):
         day = [(c, date(2024, 1, d), datetime(2024, 1, d, 5), f"f{d}", *values) for c, d, *values in rows]
