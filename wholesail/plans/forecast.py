@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from wholesail.functions.dates import calendar_features
 from wholesail.operators.window import lag_features, rolling_features
 from wholesail.plans.gates import fail_rows
+from wholesail.session import written
 
 SUMMED = ("quantity_sold", "gross_sales_amount", "net_sales_amount", "total_cost_amount", "gross_margin_amount",
           "line_count", "order_count")
@@ -259,10 +261,35 @@ def encode_features(rows: DataFrame) -> DataFrame:
                           "features")
 
 
-def _fit_predict(estimator, encoded: DataFrame, name: str | None = None) -> DataFrame:
-    train = encoded.where(F.col("split") == "train")
-    val = encoded.where(F.col("split") == "validation")
-    model = estimator.fit(train)
+def tree_inputs(encoded: DataFrame) -> tuple[DataFrame, int]:
+    """``encoded`` with the one-hot slots of each category folded into one categorical
+    feature, and the number of values of the largest one. It is written once, as every model
+    reads it several times.
+
+    A tree's work grows with the number of its features, so one slot per product makes it
+    products × rows. Trees split on whole categories, which includes every split on a single
+    slot. Value 0 stands for a category without a slot, whose slots are all zeros.
+    """
+    slots = encoded.schema["features"].metadata["ml_attr"]["attrs"].get("binary", [])
+    sizes = {c: sum(s["name"].startswith(f"{c}_vec_") for s in slots) for c in CATEGORICAL_FEATURES}
+    columns = [F.col("_values")[i].alias(f"{n}_input") for i, n in enumerate(NUMERIC_FEATURES)]
+    start = len(NUMERIC_FEATURES) + 1
+    for c, size in sizes.items():
+        place = F.array_position(F.slice("_values", start, size), 1.0).cast("double")
+        columns.append(place.alias(f"{c}_input", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}))
+        start += size
+    keys = [c for c in encoded.columns if c != "features"]
+    folded = encoded.select(*keys, vector_to_array("features").alias("_values")).select(*keys, *columns)
+    assembler = VectorAssembler(inputCols=[f"{c}_input" for c in NUMERIC_FEATURES + CATEGORICAL_FEATURES],
+                                outputCol="features", handleInvalid="keep")
+    return written(assembler.transform(folded).select(*keys, "features")), max(sizes.values()) + 1
+
+
+def _fit_predict(estimator, inputs: DataFrame, values: int, name: str | None = None) -> DataFrame:
+    train = inputs.where(F.col("split") == "train")
+    val = inputs.where(F.col("split") == "validation")
+    # Every value of a category needs its own bin.
+    model = estimator.setMaxBins(max(estimator.getMaxBins(), values)).fit(train)
     pred = model.transform(val).select(
         "order_date", "product_id", F.col("label").cast("bigint").alias("actual"),
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"))
@@ -274,7 +301,7 @@ def forecast_random_forest(encoded: DataFrame, num_trees: int = 200, max_depth:
     """Random forest on the train split; validation predictions clipped at 0."""
     rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth,
                                minInstancesPerNode=min_instances, seed=seed)
-    return _fit_predict(rf, encoded)
+    return _fit_predict(rf, *tree_inputs(encoded))
 
 
 # Boosted-tree presets: 300 rounds at rate 0.05 with 0.9 row and feature
@@ -292,13 +319,14 @@ BOOSTED_PRESETS = {"gbt_depth_6": (6, 5), "gbt_depth_5": (5, 20)}
 def forecast_boosted_trees(encoded: DataFrame, rounds: int = 300, rate: float = 0.05, sampling: float = 0.9,
                            seed: int = 42, presets: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """Two gradient-boosted tree models; validation predictions clipped at 0."""
+    inputs, values = tree_inputs(encoded)
     out = None
     for name, (depth, min_leaf) in (presets or BOOSTED_PRESETS).items():
         gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=rounds, stepSize=rate,
                            subsamplingRate=sampling, featureSubsetStrategy=str(sampling), maxDepth=depth,
                            minInstancesPerNode=min_leaf, lossType=BOOSTED_LOSS, seed=seed,
                            checkpointInterval=10)
-        part = _fit_predict(gbt, encoded, name)
+        part = _fit_predict(gbt, inputs, values, name)
         out = part if out is None else out.unionByName(part)
     return out
 
