@@ -8,6 +8,10 @@ one-step-ahead: validation rows use true lagged values.
 
 from __future__ import annotations
 
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -318,17 +322,21 @@ BOOSTED_PRESETS = {"gbt_depth_6": (6, 5), "gbt_depth_5": (5, 20)}
 
 def forecast_boosted_trees(encoded: DataFrame, rounds: int = 300, rate: float = 0.05, sampling: float = 0.9,
                            seed: int = 42, presets: dict[str, tuple[int, int]] | None = None) -> DataFrame:
-    """Two gradient-boosted tree models; validation predictions clipped at 0."""
+    """Two gradient-boosted tree models; validation predictions clipped at 0. They are fitted
+    side by side: a round is many short jobs, which leave executors idle in between."""
     inputs, values = tree_inputs(encoded)
-    out = None
-    for name, (depth, min_leaf) in (presets or BOOSTED_PRESETS).items():
+
+    def fit(preset: tuple[str, tuple[int, int]]) -> DataFrame:
+        name, (depth, min_leaf) = preset
         gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=rounds, stepSize=rate,
                            subsamplingRate=sampling, featureSubsetStrategy=str(sampling), maxDepth=depth,
                            minInstancesPerNode=min_leaf, lossType=BOOSTED_LOSS, seed=seed,
                            checkpointInterval=10)
-        part = _fit_predict(gbt, inputs, values, name)
-        out = part if out is None else out.unionByName(part)
-    return out
+        return _fit_predict(gbt, inputs, values, name)
+
+    chosen = (presets or BOOSTED_PRESETS).items()
+    with ThreadPool(len(chosen)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(encoded.sparkSession)(fit), chosen))
 
 
 def model_leaderboard(baselines: DataFrame, model_predictions: DataFrame) -> DataFrame:
