@@ -1,6 +1,8 @@
 import re
 
-from wholesail.plans import jobs
+import pytest
+
+from wholesail.plans import gold, jobs
 from wholesail.plans.chain import SalesChain, WrittenSalesChain
 
 
@@ -41,3 +43,14 @@ def test_written_chain_builds_its_large_tables_once(spark, sf0001):
     assert "Exchange" not in _plan(kept.fact) and "Exchange" not in _plan(kept.overview)
     built = SalesChain(spark, sf0001, enforce=False).fact
     assert kept.fact.count() == built.count() > 0 and kept.fact.exceptAll(built).isEmpty()
+
+
+@pytest.mark.parametrize("job", ["daily_product_demand", "sales_overview", "mart_sales_performance", "mart_customer_product_mix"])
+def test_partitions_of_a_grain_grow_with_the_lines(spark, sf0001, monkeypatch, job):
+    monkeypatch.setattr(gold, "ROWS_PER_PARTITION", 50)
+    lines = spark.read.parquet(f"{sf0001}/erp_order_lines.parquet").count()
+    plan = _plan(getattr(jobs, job)(spark, sf0001))
+    # The last shuffle deals out the fact; everything after it stays in place.
+    last = re.search(r"Exchange (\w+)\((.*?)\), (\w+)", plan)
+    assert last[1] == "hashpartitioning" and last[3] == "REPARTITION_BY_NUM"
+    assert re.sub(r"#\d+", "", last[2]) == f"order_date, product_id, {-(-lines // 50)}"

@@ -51,6 +51,11 @@ def dedup_most_complete(df: DataFrame, key: str | Sequence[str], scored: Sequenc
     return _keep_first(df, keys, ordering)
 
 
+def mark_first(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
+    """Put true on one row of each group of equal ``keys`` and false on its others."""
+    return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)) == 1)
+
+
 def partition_total(df: DataFrame, key: str, col: str, out: str) -> DataFrame:
     """Put the key's total of ``col`` on each of its rows."""
     return df.withColumn(out, F.sum(col).over(Window.partitionBy(key)))

@@ -122,21 +122,25 @@ class SalesChain:
         return gold.fact_sales(self.order_lines, self.orders_customers, self.products, self.channels,
                                self.calendar, self.enforce)
 
+    @cached_property
+    def grain_partitions(self) -> int | None:
+        return gold.grain_partitions(self.raw.erp_order_lines)
+
     @cached_property
     def mart_customer_sales(self) -> DataFrame:
-        return gold.mart_customer_sales(self.fact)
+        return gold.mart_customer_sales(self.fact, self.grain_partitions)
 
     @cached_property
     def mart_sales_performance(self) -> DataFrame:
-        return gold.mart_sales_performance(self.fact)
+        return gold.mart_sales_performance(self.fact, self.grain_partitions)
 
     @cached_property
     def mart_customer_product_mix(self) -> DataFrame:
-        return gold.mart_customer_product_mix(self.fact)
+        return gold.mart_customer_product_mix(self.fact, self.grain_partitions)
 
     @cached_property
     def overview(self) -> DataFrame:
-        return gold.sales_overview(self.fact)
+        return gold.sales_overview(self.fact, self.grain_partitions)
 
 
 class WrittenSalesChain(SalesChain):

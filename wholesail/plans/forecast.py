@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wholesail.functions.dates import calendar_features
-from wholesail.operators.window import lag_features, rolling_features
+from wholesail.operators.window import lag_features, mark_first, rolling_features
 from wholesail.plans.gates import fail_rows
 from wholesail.session import written
 
@@ -43,13 +43,18 @@ def _per_unit(total: str) -> F.Column:
 
 def daily_product_demand(overview: DataFrame) -> DataFrame:
     """Per date × product: the seven summed measures, product attributes, distinct
-    customers, channels and salespersons, and per-unit values (NULL when no units)."""
-    agg = overview.groupBy("order_date", "product_id", *PRODUCT_ATTRIBUTES).agg(
+    customers, channels and salespersons, and per-unit values (NULL when no units).
+
+    The overview comes dealt out by date and product. Distinct values are counted by their first
+    row, in windows that keep it so; several ``count_distinct`` would shuffle each row four times."""
+    keys = ("order_date", "product_id", *PRODUCT_ATTRIBUTES)
+    counted = ("customer_id", "channel_id", "salesperson_id")
+    marked = overview.select(*keys, *SUMMED, *counted)
+    for c in counted:
+        marked = mark_first(marked, (*keys, c), f"_first_{c}")
+    agg = marked.groupBy(*keys).agg(
         *[F.sum(m).alias(m) for m in SUMMED],
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.count_distinct("channel_id").alias("channel_count"),
-        F.count_distinct("salesperson_id").alias("salesperson_count"),
-    )
+        *[F.count_if(F.col(f"_first_{c}") & F.col(c).isNotNull()).alias(c.replace("_id", "_count")) for c in counted])
     return agg.select(
         "order_date", "product_id", *SUMMED, *PRODUCT_ATTRIBUTES, "customer_count", "channel_count",
         "salesperson_count",

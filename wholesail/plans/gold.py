@@ -8,6 +8,7 @@ in so the marts and the overview are plain aggregations of it.
 from __future__ import annotations
 
 import datetime as dt
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -212,33 +213,49 @@ OVERVIEW_ATTRIBUTES = ("year", "quarter", "month", "month_name", "customer_type"
                        "channel_name")
 
 
+# Fact rows that one task aggregates: with their attributes they fill some 70 MB in each step of it.
+ROWS_PER_PARTITION = 100_000
+
+
+def grain_partitions(lines: DataFrame) -> int | None:
+    """The number of partitions in which to aggregate the fact made of ``lines``, so that a task's
+    memory doesn't grow with the table; None if Spark's own choice, at least one for each core, is
+    as fine. Counts the rows, so give it a stored table."""
+    wanted = ceil(lines.count() / ROWS_PER_PARTITION)
+    return wanted if wanted > lines.sparkSession.sparkContext.defaultParallelism else None
+
+
 def aggregate_grain(fact: DataFrame, keys: tuple[str, ...], attributes: tuple[str, ...] = (),
-                    with_average: bool = True) -> DataFrame:
+                    with_average: bool = True, partitions: int | None = None) -> DataFrame:
     """The sales measures of ``fact`` at a grain.
 
     Attributes constant within a grain are grouping columns too: that keeps
-    every aggregate buffer fixed-width so Spark uses hash aggregation with a
-    map-side partial step, which also absorbs hot customers and products.
+    every aggregate buffer fixed-width so Spark uses hash aggregation. The fact is dealt out
+    by day and product (or customer) first, in ``partitions`` partitions if given: distinct
+    orders then need no shuffle of their own, and neither do later groups by these columns.
+    No product or customer is large within a day.
     """
-    return fact.groupBy(*keys, *attributes).agg(*sales_measures(with_average))
+    dealt_by = ("order_date", "product_id" if "product_id" in keys else "customer_id")
+    dealt = fact.repartition(partitions, *dealt_by) if partitions else fact.repartition(*dealt_by)
+    return dealt.groupBy(*keys, *attributes).agg(*sales_measures(with_average))
 
 
-def mart_customer_sales(fact: DataFrame) -> DataFrame:
+def mart_customer_sales(fact: DataFrame, partitions: int | None = None) -> DataFrame:
     """Daily sales per customer and channel."""
-    return aggregate_grain(fact, MART_CUSTOMER_SALES_KEYS)
+    return aggregate_grain(fact, MART_CUSTOMER_SALES_KEYS, partitions=partitions)
 
 
-def mart_sales_performance(fact: DataFrame) -> DataFrame:
+def mart_sales_performance(fact: DataFrame, partitions: int | None = None) -> DataFrame:
     """Daily sales per product and channel with calendar, product and channel attributes."""
-    return aggregate_grain(fact, MART_SALES_PERFORMANCE_KEYS, MART_SALES_PERFORMANCE_ATTRIBUTES)
+    return aggregate_grain(fact, MART_SALES_PERFORMANCE_KEYS, MART_SALES_PERFORMANCE_ATTRIBUTES, partitions=partitions)
 
 
-def mart_customer_product_mix(fact: DataFrame) -> DataFrame:
+def mart_customer_product_mix(fact: DataFrame, partitions: int | None = None) -> DataFrame:
     """Daily sales per customer and product with their attributes."""
-    return aggregate_grain(fact, MART_CUSTOMER_PRODUCT_KEYS, MART_CUSTOMER_PRODUCT_ATTRIBUTES)
+    return aggregate_grain(fact, MART_CUSTOMER_PRODUCT_KEYS, MART_CUSTOMER_PRODUCT_ATTRIBUTES, partitions=partitions)
 
 
-def sales_overview(fact: DataFrame) -> DataFrame:
+def sales_overview(fact: DataFrame, partitions: int | None = None) -> DataFrame:
     """Analytics table at date × customer × product × channel × salesperson grain,
     the 'UNKNOWN' salesperson included; seven measures, no average."""
-    return aggregate_grain(fact, OVERVIEW_KEYS, OVERVIEW_ATTRIBUTES, with_average=False)
+    return aggregate_grain(fact, OVERVIEW_KEYS, OVERVIEW_ATTRIBUTES, with_average=False, partitions=partitions)

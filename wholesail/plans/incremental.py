@@ -181,9 +181,11 @@ class SalesStore:
         gate_rows(fact, "fact_sales", ("line_id",), ("product_name", "channel_name", "year", "salesperson_id"), nonempty=False)
         reconcile(expected.select(*[v.alias(k) for k, v in quality.line_measures().items()]), fact, ADDITIVE_MEASURES, "lines_vs_fact")
 
+        partitions = gold.grain_partitions(fact)
+
         def publish_mart(table: str) -> None:
             build, keys = MARTS[table]
-            parts = self.write(table, build(fact), month())
+            parts = self.write(table, build(fact, partitions), month())
             release[table] = {p: path for p, path in release.get(table, {}).items() if p not in months} | parts
             if parts:
                 mart = self.spark.read.parquet(*parts.values())

@@ -123,6 +123,7 @@ class Refresh:
                                                                   t["channels"], t["calendar"]),
                             ("order_date", "product_id"), key=("line_id",),
                             required=("product_name", "channel_name", "year", "salesperson_id"), check=fact_check)
+        partitions = gold.grain_partitions(fact)
         for name, build, keys, measures in (
             ("mart_customer_sales", gold.mart_customer_sales, gold.MART_CUSTOMER_SALES_KEYS,
              ("quantity_sold", "net_sales_amount", "gross_margin_amount")),
@@ -132,7 +133,7 @@ class Refresh:
              ("quantity_sold", "net_sales_amount", "gross_margin_amount", "line_count")),
             ("sales_overview", gold.sales_overview, gold.OVERVIEW_KEYS, ADDITIVE_MEASURES),
         ):
-            self.publish("gold", name, build(fact), keys, key=keys,
+            self.publish("gold", name, build(fact, partitions), keys, key=keys,
                          check=lambda df, m=measures, n=name: reconcile(fact, df, m, f"fact_vs_{n}"))
         for _, layer, name, _, path, status, _ in self.log:
             if status == "PASS":
