@@ -54,3 +54,9 @@ def test_partitions_of_a_grain_grow_with_the_lines(spark, sf0001, monkeypatch, j
     last = re.search(r"Exchange (\w+)\((.*?)\), (\w+)", plan)
     assert last[1] == "hashpartitioning" and last[3] == "REPARTITION_BY_NUM"
     assert re.sub(r"#\d+", "", last[2]) == f"order_date, product_id, {-(-lines // 50)}"
+
+
+def test_order_totals_are_summed_before_attributes_widen_the_lines(spark, sf0001):
+    plan = _plan(jobs.fact_sales(spark, sf0001))
+    # Header, product, channel and calendar are joined above the window, to rows that have their total.
+    assert plan[:plan.index("Window [sum(")].count("Join") >= 4
