@@ -2,8 +2,12 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from wholesail.plans import gold, jobs
 from wholesail.plans.chain import SalesChain, WrittenSalesChain
+from wholesail.plans.gates import fail_on_repeated_key
+from wholesail.session import written
 
 
 def _plan(df):
@@ -60,3 +64,15 @@ def test_order_totals_are_summed_before_attributes_widen_the_lines(spark, sf0001
     plan = _plan(jobs.fact_sales(spark, sf0001))
     # Header, product, channel and calendar are joined above the window, to rows that have their total.
     assert plan[:plan.index("Window [sum(")].count("Join") >= 4
+
+
+def test_a_mart_in_key_order_is_checked_and_sorted_without_another_shuffle(spark, sf0001):
+    fact, keys = written(SalesChain(spark, sf0001).fact), gold.MART_SALES_PERFORMANCE_KEYS
+    mart = fail_on_repeated_key(gold.mart_sales_performance(fact, in_order=True), keys, "mart")
+    assert _plan(mart.sortWithinPartitions(*keys)).count("Exchange") == 1
+    built = gold.mart_sales_performance(fact)
+    assert mart.count() == built.count() > 0 and mart.exceptAll(built).isEmpty()
+    # Made up for the test: every line has a brand of its own, so that days with several lines repeat their key.
+    twice = fact.unionByName(fact.withColumn("brand", F.col("line_id")))
+    with pytest.raises(Exception, match="mart: repeated order_date, product_id, channel_id"):
+        fail_on_repeated_key(gold.mart_sales_performance(twice, in_order=True), keys, "mart").collect()

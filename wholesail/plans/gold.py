@@ -226,7 +226,7 @@ def grain_partitions(lines: DataFrame) -> int | None:
 
 
 def aggregate_grain(fact: DataFrame, keys: tuple[str, ...], attributes: tuple[str, ...] = (),
-                    with_average: bool = True, partitions: int | None = None) -> DataFrame:
+                    with_average: bool = True, partitions: int | None = None, in_order: bool = False) -> DataFrame:
     """The sales measures of ``fact`` at a grain.
 
     Attributes constant within a grain are grouping columns too: that keeps
@@ -234,28 +234,38 @@ def aggregate_grain(fact: DataFrame, keys: tuple[str, ...], attributes: tuple[st
     by day and product (or customer) first, in ``partitions`` partitions if given: distinct
     orders then need no shuffle of their own, and neither do later groups by these columns.
     No product or customer is large within a day.
+
+    With ``in_order`` it is dealt out by ranges of the keys instead, for a table that is written
+    in their order: neither that nor a check of the keys then shuffles the rows again. A fact
+    stored by date is also shuffled in runs of like rows, which take less room.
     """
-    dealt_by = ("order_date", "product_id" if "product_id" in keys else "customer_id")
-    dealt = fact.repartition(partitions, *dealt_by) if partitions else fact.repartition(*dealt_by)
+    if in_order:
+        dealt = fact.repartitionByRange(partitions, *keys) if partitions else fact.repartitionByRange(*keys)
+    else:
+        dealt_by = ("order_date", "product_id" if "product_id" in keys else "customer_id")
+        dealt = fact.repartition(partitions, *dealt_by) if partitions else fact.repartition(*dealt_by)
     return dealt.groupBy(*keys, *attributes).agg(*sales_measures(with_average))
 
 
-def mart_customer_sales(fact: DataFrame, partitions: int | None = None) -> DataFrame:
+def mart_customer_sales(fact: DataFrame, partitions: int | None = None, in_order: bool = False) -> DataFrame:
     """Daily sales per customer and channel."""
-    return aggregate_grain(fact, MART_CUSTOMER_SALES_KEYS, partitions=partitions)
+    return aggregate_grain(fact, MART_CUSTOMER_SALES_KEYS, partitions=partitions, in_order=in_order)
 
 
-def mart_sales_performance(fact: DataFrame, partitions: int | None = None) -> DataFrame:
+def mart_sales_performance(fact: DataFrame, partitions: int | None = None, in_order: bool = False) -> DataFrame:
     """Daily sales per product and channel with calendar, product and channel attributes."""
-    return aggregate_grain(fact, MART_SALES_PERFORMANCE_KEYS, MART_SALES_PERFORMANCE_ATTRIBUTES, partitions=partitions)
+    return aggregate_grain(fact, MART_SALES_PERFORMANCE_KEYS, MART_SALES_PERFORMANCE_ATTRIBUTES, partitions=partitions,
+                           in_order=in_order)
 
 
-def mart_customer_product_mix(fact: DataFrame, partitions: int | None = None) -> DataFrame:
+def mart_customer_product_mix(fact: DataFrame, partitions: int | None = None, in_order: bool = False) -> DataFrame:
     """Daily sales per customer and product with their attributes."""
-    return aggregate_grain(fact, MART_CUSTOMER_PRODUCT_KEYS, MART_CUSTOMER_PRODUCT_ATTRIBUTES, partitions=partitions)
+    return aggregate_grain(fact, MART_CUSTOMER_PRODUCT_KEYS, MART_CUSTOMER_PRODUCT_ATTRIBUTES, partitions=partitions,
+                           in_order=in_order)
 
 
-def sales_overview(fact: DataFrame, partitions: int | None = None) -> DataFrame:
+def sales_overview(fact: DataFrame, partitions: int | None = None, in_order: bool = False) -> DataFrame:
     """Analytics table at date × customer × product × channel × salesperson grain,
     the 'UNKNOWN' salesperson included; seven measures, no average."""
-    return aggregate_grain(fact, OVERVIEW_KEYS, OVERVIEW_ATTRIBUTES, with_average=False, partitions=partitions)
+    return aggregate_grain(fact, OVERVIEW_KEYS, OVERVIEW_ATTRIBUTES, with_average=False, partitions=partitions,
+                           in_order=in_order)

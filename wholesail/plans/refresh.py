@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wholesail.operators.aggregate import ADDITIVE_MEASURES
 from wholesail.plans import contracts as C
 from wholesail.plans import gold, quality, silver
-from wholesail.plans.gates import GateError
+from wholesail.plans.gates import GateError, fail_on_repeated_key
 from wholesail.session import ensure_checkpoint_dir
 from wholesail.sources.sinks import register_table, write_clustered
 from wholesail.sources.tables import RawTables
@@ -63,9 +63,9 @@ class Refresh:
         self.tables: dict[str, DataFrame] = {}
 
     def publish(self, layer: str, name: str, df: DataFrame, cluster_by=(), key=(), required=(),
-                check=None) -> DataFrame:
+                check=None, dealt=False) -> DataFrame:
         started = time.time()
-        path = write_clustered(df, os.path.join(self.root, layer, name), cluster_by)
+        path = write_clustered(df, os.path.join(self.root, layer, name), cluster_by, dealt=dealt)
         written = self.spark.read.parquet(path)
         rows = gate_rows(written, f"{layer}.{name}", key, required)
         if check is not None:
@@ -133,7 +133,9 @@ class Refresh:
              ("quantity_sold", "net_sales_amount", "gross_margin_amount", "line_count")),
             ("sales_overview", gold.sales_overview, gold.OVERVIEW_KEYS, ADDITIVE_MEASURES),
         ):
-            self.publish("gold", name, build(fact, partitions), keys, key=keys,
+            # Rows dealt out by their keys meet their like in one task: repeated keys are found while writing.
+            mart = fail_on_repeated_key(build(fact, partitions, in_order=True), keys, f"gold {name}")
+            self.publish("gold", name, mart, keys, required=keys, dealt=True,
                          check=lambda df, m=measures, n=name: reconcile(fact, df, m, f"fact_vs_{n}"))
         for _, layer, name, _, path, status, _ in self.log:
             if status == "PASS":

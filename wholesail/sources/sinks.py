@@ -21,13 +21,15 @@ def _version_path(target: str) -> str:
 
 
 def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str] = (), partitions: int | None = None,
-                    partition_by: Sequence[str] = ()) -> str:
+                    partition_by: Sequence[str] = (), dealt: bool = False) -> str:
     """Write ``df`` as Parquet, range-partitioned and sorted by ``cluster_by`` so
-    row-group statistics let later scans skip data on those columns."""
+    row-group statistics let later scans skip data on those columns. With ``dealt`` it
+    is range-partitioned by them already."""
     out = df
     if cluster_by:
         cols = [F.col(c) for c in cluster_by]
-        out = out.repartitionByRange(partitions, *cols) if partitions else out.repartitionByRange(*cols)
+        if not dealt:
+            out = out.repartitionByRange(partitions, *cols) if partitions else out.repartitionByRange(*cols)
         out = out.sortWithinPartitions(*cols)
     writer = out.write.mode("errorifexists")
     if partition_by:
