@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from wholesail.operators.aggregate import ADDITIVE_MEASURES
 from wholesail.operators.window import dedup_latest
 from wholesail.plans import gold, quality, silver
-from wholesail.plans.gates import GateError
+from wholesail.plans.gates import GateError, fail_on_repeated_key
 from wholesail.plans.refresh import gate_rows, reconcile
 from wholesail.session import written
 from wholesail.sources.sinks import register_parts
@@ -89,11 +89,12 @@ class SalesStore:
         paths = [path for part, path in self.parts.get(table, {}).items() if parts is None or part in parts]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def write(self, table: str, df: DataFrame, part: Column) -> dict[str, str]:
-        """Write ``df`` into a new folder, split by ``part``. Returns the folder of each part."""
+    def write(self, table: str, df: DataFrame, part: Column, dealt: bool = False) -> dict[str, str]:
+        """Write ``df`` into a new folder, split by ``part``. Returns the folder of each part.
+        With ``dealt`` each task holds rows of few parts already."""
         path = f"{self.root}/{table}/{uuid.uuid4().hex}"
         out = df.withColumn("part", part)
-        out.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        (out if dealt else out.hint("rebalance", "part")).write.partitionBy("part").parquet(path)
         found = self.spark.read.schema(out.schema).parquet(path).select("part").distinct().collect()
         return {r.part: f"{path}/part={r.part}" for r in found}
 
@@ -134,7 +135,7 @@ class SalesStore:
             new[table] = feed.limit(0)
             rows = self.new_rows(feed, table, landed_before)
             if not rows.isEmpty():
-                landed = self.write(table, rows, F.lit(run))
+                landed = self.write(table, rows, F.lit(run), dealt=True)
                 release.setdefault(table, {}).update(landed)
                 new[table], anything_new = self.spark.read.parquet(*landed.values()), True
         new_orders = silver.clean_orders(new["raw_erp_orders"], exact_distinct=False)
@@ -185,11 +186,13 @@ class SalesStore:
 
         def publish_mart(table: str) -> None:
             build, keys = MARTS[table]
-            parts = self.write(table, build(fact, partitions), month())
+            # Dealt out by its keys, dates first: no other shuffle is needed to check and to split it.
+            mart = fail_on_repeated_key(build(fact, partitions, in_order=True), keys, table)
+            parts = self.write(table, mart, month(), dealt=True)
             release[table] = {p: path for p, path in release.get(table, {}).items() if p not in months} | parts
             if parts:
                 mart = self.spark.read.parquet(*parts.values())
-                gate_rows(mart, table, keys)
+                gate_rows(mart, table, required=keys)
                 reconcile(fact, mart, ADDITIVE_MEASURES, f"fact_vs_{table}")
 
         at_once(publish_mart, MARTS)
